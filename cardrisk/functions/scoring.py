@@ -53,15 +53,20 @@ def result_label(decision: Column) -> Column:
     return F.when(decision, F.lit("fraud")).otherwise(F.lit("legit"))
 
 
-def prediction_columns(p: Column, threshold: float = DECISION_THRESHOLD) -> list[Column]:
-    """``is_fraud``, ``fraud_probability`` and ``risk_level`` from a probability.
+def prediction_values(p: Column, threshold: float = DECISION_THRESHOLD) -> dict[str, Column]:
+    """``is_fraud``, ``fraud_probability`` and ``risk_level`` expressions, by name.
 
     Decision and level use the unrounded probability; only the published
     probability is rounded.
     """
-    return [fraud_decision(p, threshold).alias("is_fraud"),
-            F.round(p, PROBABILITY_PLACES).alias("fraud_probability"),
-            risk_level(p).alias("risk_level")]
+    return {"is_fraud": fraud_decision(p, threshold),
+            "fraud_probability": F.round(p, PROBABILITY_PLACES),
+            "risk_level": risk_level(p)}
+
+
+def prediction_columns(p: Column, threshold: float = DECISION_THRESHOLD) -> list[Column]:
+    """The prediction record columns of :func:`prediction_values`, aliased."""
+    return [c.alias(name) for name, c in prediction_values(p, threshold).items()]
 
 
 def money(amount: Column) -> Column:

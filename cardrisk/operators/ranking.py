@@ -74,9 +74,10 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
     return out
 
 
-def hashed_order(key: Column, seed: int) -> Column:
-    """A seeded 64-bit pseudo-random sort key derived only from ``key``."""
-    return F.xxhash64(F.lit(seed), key)
+def hashed_order(key: Column | Sequence[Column], seed: int) -> Column:
+    """A seeded 64-bit pseudo-random sort key derived only from the key column(s)."""
+    keys = [key] if isinstance(key, Column) else list(key)
+    return F.xxhash64(F.lit(seed), *keys)
 
 
 def unit_uniform(key: Column, seed: int) -> Column:

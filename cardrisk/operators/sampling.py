@@ -6,6 +6,8 @@ on the key and the seed -- never on partitioning, input order or retries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def test_quota(n: Column, test_size: float) -> Column:
     return F.floor(n * F.lit(test_size) + F.lit(0.5))
 
 
-def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "row_id",
+def stratified_split(df: DataFrame, label: str = "is_fraud", key: str | Sequence[str] = "row_id",
                      test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exactly ``floor(test_size*n + 0.5)`` test rows per label.
@@ -42,8 +44,10 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "row_id"
     Within each label the rows with the smallest ``(xxhash64(seed, key), key)``
     go to test. Only the one bucket per label that straddles the quota is
     ranked row by row; every other bucket is decided from bucket counts alone.
+    ``key`` may name several columns that together identify a row.
     """
-    h = hashed_order(F.col(key), seed)
+    keys = [key] if isinstance(key, str) else list(key)
+    h = hashed_order([F.col(k) for k in keys], seed)
     keyed = df.select("*", h.alias("_h"), hash_bucket(h, buckets).alias("_b"))
     counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -65,7 +69,7 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "row_id"
     cols = [c for c in df.columns]
     clear = (joined.filter(F.col("_b") != F.col("_edge"))
              .select(*cols, F.when(F.col("_b") < F.col("_edge"), "test").otherwise("train").alias("split")))
-    in_edge = Window.partitionBy(label, "_b").orderBy("_h", key)
+    in_edge = Window.partitionBy(label, "_b").orderBy("_h", *keys)
     edge = (joined.filter(F.col("_b") == F.col("_edge"))
             .select(*cols, F.when(F.row_number().over(in_edge) <= F.col("_need"), "test")
                     .otherwise("train").alias("split")))

@@ -22,7 +22,7 @@ def scorable(df_cols: dict[str, Column] | None = None) -> Column:
 
 def with_predictions(df: DataFrame, p: Column) -> DataFrame:
     """Append the unrounded probability ``p`` and the prediction record columns."""
-    return df.select("*", p.alias("p")).select("*", *prediction_columns(F.col("p")))
+    return df.withColumn("p", p).select("*", *prediction_columns(F.col("p")))
 
 
 def score_stand_in(df: DataFrame) -> DataFrame:

@@ -43,25 +43,34 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, taken from the session.
 
-    Uses the checkpoint directory already set on the context, else the
-    ``spark.checkpoint.dir`` setting. Only a local-mode session may fall back
-    to a new temporary folder.
+    This is the folder named by ``spark.checkpoint.dir`` (or the one passed
+    to ``setCheckpointDir``); Spark keeps its own checkpoints in a per-context
+    subfolder of it. Only a local-mode session without one gets a new
+    temporary folder.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        # setCheckpointDir appends a per-context folder; its parent is the named folder.
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is unset; point it at a folder every executor can reach")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-"))
-    return sc.getCheckpointDir().rstrip("/")
+    folder = tempfile.mkdtemp(prefix="cardrisk-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def models_dir(spark: SparkSession) -> str:
+    """Where training jobs save fitted models for scoring jobs to load."""
+    return spark.conf.get("cardrisk.models.dir", None) or f"{shared_dir(spark)}/models"
