@@ -29,12 +29,6 @@ _WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """The field as a VARIANT and its JSON type name (null when missing)."""
-    value = F.try_variant_get(v, f"$.{name}", "variant")
-    return value, F.schema_of_variant(value)
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
@@ -44,55 +38,54 @@ def _finite(x: Column) -> Column:
             & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))))
 
 
-def _amount(v: Column) -> Column:
-    value, kind = _field(v, "amount")
-    text = F.try_variant_get(value, "$", "string")
-    number = (F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
-              .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), text.cast("double")))
-    return F.when(_finite(number), number)
+def _amount(kind: Column, text: Column, number: Column) -> Column:
+    candidate = (F.when(_is_number(kind), number)
+                 .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), text.cast("double")))
+    return F.when(_finite(candidate), candidate)
+
 
+def _whole(kind: Column, text: Column, number: Column) -> Column:
+    candidate = (F.when(_is_number(kind), number)
+                 .when((kind == "STRING") & text.rlike(_WHOLE_TEXT), text.cast("double")))
+    ok = (_finite(candidate) & (candidate == F.floor(candidate))
+          & (candidate >= F.lit(_INT_MIN)) & (candidate <= F.lit(_INT_MAX)))
+    return F.when(ok, candidate.cast("int"))
 
-def _whole(v: Column, name: str) -> Column:
-    value, kind = _field(v, name)
-    text = F.try_variant_get(value, "$", "string")
-    number = (F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
-              .when((kind == "STRING") & text.rlike(_WHOLE_TEXT), text.cast("double")))
-    ok = (_finite(number) & (number == F.floor(number))
-          & (number >= F.lit(_INT_MIN)) & (number <= F.lit(_INT_MAX)))
-    return F.when(ok, number.cast("int"))
 
+def _text(kind: Column, text: Column, number: Column) -> Column:
+    return F.when(kind == "STRING", text)
 
-def _text(v: Column, name: str) -> Column:
-    value, kind = _field(v, name)
-    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
+_COERCE = {"amount": _amount, "hour": _whole, "day_of_week": _whole, "merchant": _text, "category": _text}
 
-def validate_body(body: Column) -> Column:
-    """Struct of ``valid``, ``errors`` and the five coerced values.
+
+def validate_requests(requests: DataFrame, body: str = "body",
+                      keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """One row per request: ``keep`` columns, ``valid``, ``errors`` and the coerced values.
 
     ``errors`` lists failing fields in request order, or just ``body`` when
     the text is not a JSON object; it is empty for a valid request. The
     values are null unless the request is valid.
+
+    The work is staged in successive projections -- parse once, extract each
+    field once, type it once, then decide -- so no parsed value is
+    re-derived inside a larger expression.
     """
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    values = {
-        "amount": _amount(v),
-        "hour": _whole(v, "hour"),
-        "day_of_week": _whole(v, "day_of_week"),
-        "merchant": _text(v, "merchant"),
-        "category": _text(v, "category"),
-    }
+    keep_cols = [F.col(k) for k in keep]
+    parsed = requests.select(*keep_cols, F.try_parse_json(F.col(body)).alias("_v"))
+    fields = parsed.select(
+        *keep, F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_f_{n}") for n in REQUEST_FIELDS])
+    typed = fields.select(*keep, "_object", *[c for n in REQUEST_FIELDS for c in (
+        F.schema_of_variant(f"_f_{n}").alias(f"_k_{n}"),
+        F.try_variant_get(f"_f_{n}", "$", "string").alias(f"_s_{n}"),
+        F.try_variant_get(f"_f_{n}", "$", "double").alias(f"_d_{n}"))])
+    coerced = typed.select(*keep, "_object", *[
+        _COERCE[n](F.col(f"_k_{n}"), F.col(f"_s_{n}"), F.col(f"_d_{n}")).alias(n) for n in REQUEST_FIELDS])
     field_errors = F.array_compact(F.array(*[
-        F.when(values[name].isNull(), F.lit(name)) for name in REQUEST_FIELDS]))
-    errors = F.when(is_object, field_errors).otherwise(F.array(F.lit("body")))
-    valid = F.size(errors) == 0
-    return F.struct(valid.alias("valid"), errors.alias("errors"),
-                    *[F.when(valid, values[name]).alias(name) for name in REQUEST_FIELDS])
-
-
-def validate_requests(requests: DataFrame, body: str = "body",
-                      keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """One row per request: ``keep`` columns, ``valid``, ``errors`` and the coerced values."""
-    return (requests.select(*keep, validate_body(F.col(body)).alias("_v"))
-            .select(*keep, "_v.valid", "_v.errors", *[f"_v.{n}" for n in REQUEST_FIELDS]))
+        F.when(F.col(n).isNull(), F.lit(n)) for n in REQUEST_FIELDS]))
+    errors = F.when(F.col("_object"), field_errors).otherwise(F.array(F.lit("body")))
+    checked = coerced.select(*keep, errors.alias("errors"), *REQUEST_FIELDS)
+    valid = F.size("errors") == 0
+    return checked.select(*keep, valid.alias("valid"), "errors",
+                          *[F.when(valid, F.col(n)).alias(n) for n in REQUEST_FIELDS])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators.ranking import running_totals
+from cardrisk.session import shared_dir
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -98,6 +99,16 @@ def score_counts(df: DataFrame, score: str = "p", label: str = "label",
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back (lineage cut).
+
+    Used for the per-score tables: the running sums read them twice (for
+    bucket edges and for the sums), and must not re-run the scoring above.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def roc_auc(df: DataFrame, score: str = "p", label: str = "label",
             groups: Sequence[str] = ()) -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked correctly, ties counting half.
@@ -106,7 +117,7 @@ def roc_auc(df: DataFrame, score: str = "p", label: str = "label",
     scores, with ``neg_below`` a running sum in ascending score order.
     Returns ``auc``, ``positives`` and ``negatives`` per group.
     """
-    counts = score_counts(df, score, label, groups)
+    counts = materialized(score_counts(df, score, label, groups))
     run = running_totals(counts, ["score"], ["neg"], groups=groups)
     pairs = F.col("pos").cast("double") * (F.col("neg_running") - F.col("neg") / F.lit(2.0))
     agg = run.groupBy(*groups).agg(F.sum(pairs).alias("_num"), F.sum("pos").alias("positives"),
@@ -119,7 +130,7 @@ def roc_auc(df: DataFrame, score: str = "p", label: str = "label",
 
 def roc_curve(df: DataFrame, score: str = "p", label: str = "label") -> DataFrame:
     """One row per distinct score s: ``tp``/``fp`` with score >= s and their rates."""
-    counts = score_counts(df, score, label)
+    counts = materialized(score_counts(df, score, label))
     run = running_totals(counts, ["score"], ["pos", "neg"], descending=True)
     # Class totals: a one-row table, broadcast on a constant key.
     totals = counts.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")).withColumn("_k", F.lit(1))

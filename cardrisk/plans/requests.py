@@ -14,7 +14,7 @@ from cardrisk.functions.scoring import stand_in_probability
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators import monitoring
 from cardrisk.operators.scoring import with_predictions
-from cardrisk.session import run_dir
+from cardrisk.session import run_dir, staged
 from cardrisk.sources import tables
 
 
@@ -25,10 +25,11 @@ def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected requests per failing field, with the total number rejected."""
-    rejected = validate_score_requests(spark, tables_dir).filter(~F.col("valid"))
-    # A null entry per request stands for "any field", so one pass counts both.
-    fields = rejected.select(F.explode(F.concat(F.col("errors"), F.array(F.lit(None).cast("string"))))
-                             .alias("field"))
+    validated = validate_score_requests(spark, tables_dir)
+    # Each rejected request adds a null entry standing for "any field", so one
+    # pass counts both; a valid request has no errors and explodes to nothing.
+    with_any = F.when(F.size("errors") > 0, F.concat(F.col("errors"), F.array(F.lit(None).cast("string"))))
+    fields = validated.select(F.explode(with_any).alias("field"))
     counts = fields.groupBy("field").agg(F.count(F.lit(1)).alias("rejected"))
     # At most six rows reach this window.
     everything = Window.partitionBy()
@@ -50,17 +51,21 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     return validated.filter(~F.col("valid")).select("request_id", "errors")
 
 
-def score_requests_to(spark: SparkSession, requests: DataFrame, rejected_path: str) -> DataFrame:
-    """Write rejected requests to ``rejected_path``; return the predictions of the valid ones."""
-    validated = validate_requests(requests)
-    rejected_requests(validated).write.mode("overwrite").parquet(rejected_path)
+def score_requests_to(spark: SparkSession, requests: DataFrame, out: str) -> DataFrame:
+    """Validate once into ``<out>/validated``; write rejected requests to ``<out>/rejected``.
+
+    Returns the predictions of the valid requests. Both outputs read the
+    staged validation, so each body is parsed exactly once.
+    """
+    validated = staged(validate_requests(requests), f"{out}/validated")
+    rejected_requests(validated).write.mode("overwrite").parquet(f"{out}/rejected")
     return request_predictions(validated)
 
 
 def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and score every request; rejected requests go to a side table."""
     out = run_dir(spark, "score-request-batch")
-    return score_requests_to(spark, tables.score_requests(spark, tables_dir), f"{out}/rejected")
+    return score_requests_to(spark, tables.score_requests(spark, tables_dir), out)
 
 
 def assign_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every cardrisk job expects; all are standard Spark options.
 DEFAULT_CONF = {
@@ -74,3 +74,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def models_dir(spark: SparkSession) -> str:
     """Where training jobs save fitted models for scoring jobs to load."""
     return spark.conf.get("cardrisk.models.dir", None) or f"{shared_dir(spark)}/models"
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return it read back.
+
+    Cuts the lineage: later readers start from the written table instead of
+    recomputing (or, through predicate pushdown, re-deriving) its columns.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer splits.
+
+    A table written as one large row group is read by one task, which would
+    leave every other core idle during per-row parsing. Large tables arrive
+    in far more splits than cores and pass through untouched, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic records: partition, offset, timestamp, timestampType, topic, key, value."""
-    return read_table(spark, tables_dir, TOPIC)
+    return spread(read_table(spark, tables_dir, TOPIC))
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +48,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, SCORE_REQUESTS)
+    return spread(read_table(spark, tables_dir, SCORE_REQUESTS))
 
 
 def request_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
