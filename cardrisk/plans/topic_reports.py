@@ -108,8 +108,10 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = raw.select("partition", "offset", F.col("timestamp").alias("broker_timestamp"),
                          F.sha2(F.col("value"), 256).alias("_digest"),
                          rec.decode_value(F.col("value"))["transaction_id"].alias("transaction_id"))
-    one_per_record = (decoded.filter(F.col("transaction_id").isNotNull())
-                      .dropDuplicates(["partition", "offset"]))
+    # Filtering after the deduplication keeps the filter from being pushed into
+    # the decoding projection, where it would parse every payload a second time.
+    one_per_record = (decoded.dropDuplicates(["partition", "offset"])
+                      .filter(F.col("transaction_id").isNotNull()))
     return (one_per_record.groupBy("transaction_id")
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("_digest").alias("distinct_values"),
                  F.min("broker_timestamp").alias("first_timestamp"),
