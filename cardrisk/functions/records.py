@@ -125,3 +125,29 @@ def event_time(text: Column) -> Column:
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
         part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(16,6)"))
     return F.when(ok, parsed)
+
+
+#: Layout of the local event-time text inside a message.
+EVENT_STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def event_stamp(ts: Column | None = None) -> Column:
+    """ISO-8601 local event-time text of ``ts`` (default: now), microseconds, no zone."""
+    return F.date_format(ts if ts is not None else F.current_timestamp(), EVENT_STAMP_FORMAT)
+
+
+def partition_date(ts: Column | None = None) -> Column:
+    """The ``yyyy-MM-dd`` partition value of ``ts`` (default: today) as a date."""
+    return F.to_date(ts) if ts is not None else F.current_date()
+
+
+def assign_ids(df: DataFrame, column: str, prefix: str | None = None, key: str | None = None) -> DataFrame:
+    """Add ``column``: ``prefix`` followed by ``key`` when a key is given, else a random UUID.
+
+    Keyed ids are repeatable; UUIDs (version 4) are fresh on every run.
+    """
+    if key is not None:
+        value = F.concat(F.lit(prefix or ""), F.col(key).cast("string"))
+    else:
+        value = F.expr("uuid()")
+    return df.withColumn(column, value)

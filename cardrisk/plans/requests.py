@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardrisk.functions.records import assign_ids
 from cardrisk.functions.scoring import stand_in_probability
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators import monitoring
@@ -71,9 +72,8 @@ def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's transaction id (from its key) and a fresh random version-4 response id."""
     requests = tables.score_requests(spark, tables_dir).select("request_id")
-    return requests.select("request_id",
-                           F.concat(F.lit("TXN_"), F.col("request_id").cast("string")).alias("transaction_id"),
-                           F.expr("uuid()").alias("response_id"))
+    keyed = assign_ids(requests, "transaction_id", prefix="TXN_", key="request_id")
+    return assign_ids(keyed, "response_id")
 
 
 def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

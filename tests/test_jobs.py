@@ -75,3 +75,34 @@ def test_stream_store_append_survives_restart(spark, odd, scratch):
     batch = storage_jobs.topic_to_feature_store(spark, odd).select(*columns)
     assert 0 < first < streamed.count()
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_labelled_table_is_exact_and_partition_independent(spark):
+    from cardrisk.sources.labelled import labelled_table
+    rows = labelled_table(spark, n=2000, fraud_rate=0.05).collect()
+    assert sum(r.is_fraud for r in rows) == 100
+    fraud = [r for r in rows if r.is_fraud]
+    legit = [r for r in rows if not r.is_fraud]
+    assert all(800 <= r.amount < 5000 and 1 <= r.hour <= 4 for r in fraud)
+    assert all(5 <= r.amount < 500 and 8 <= r.hour <= 21 for r in legit)
+    assert sorted(labelled_table(spark, n=2000, partitions=7).collect()) == sorted(rows)
+
+
+def test_ids_stamps_and_dated_writes(spark, scratch):
+    import datetime as dt
+    from cardrisk.functions import records as rec
+    df = spark.createDataFrame([(7, dt.datetime(2026, 3, 2, 3, 4, 5, 6))], "k long, ts timestamp")
+    row = rec.assign_ids(rec.assign_ids(df, "tid", prefix="TXN_", key="k"), "uid").select(
+        "tid", "uid", rec.event_stamp(F.col("ts")).alias("stamp"), rec.partition_date(F.col("ts")).alias("d")).first()
+    assert row.tid == "TXN_7" and len(row.uid) == 36
+    assert row.stamp == "2026-03-02T03:04:05.000006" and row.d == dt.date(2026, 3, 2)
+    root = os.path.join(scratch, "s")
+    feature_store.write_features(df.select(F.lit("TXN_1").alias("transaction_id")), root, day="2026-03-09")
+    assert [r.date.isoformat() for r in feature_store.read_store(spark, root).collect()] == ["2026-03-09"]
+
+
+def test_append_sink_to_memory(spark, odd, scratch):
+    query = jobs.append_sink(jobs.with_features(jobs.decoded_stream(jobs.topic_source(spark, odd))),
+                             os.path.join(scratch, "cp"), fmt="memory", path="features_sink")
+    jobs.finish(query)
+    assert spark.table("features_sink").count() == topic_reports.decode_messages(spark, odd).count()
