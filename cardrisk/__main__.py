@@ -4,8 +4,9 @@
     python -m cardrisk <job> <tables_dir> [--out PATH] [--format parquet|csv|json] [--show N]
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written (overwriting ``PATH``). The session comes from ``spark-submit`` /
-``pyspark`` settings when present, else a local session is started.
+written to the new folder ``PATH`` (``--replace`` allows an existing one).
+The session comes from ``spark-submit`` / ``pyspark`` settings when present,
+else a local session is started.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardrisk", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the Parquet tables")
-    parser.add_argument("--out", help="write the whole result here")
+    parser.add_argument("--out", help="write the whole result to this new folder")
+    parser.add_argument("--replace", action="store_true", help="replace --out if it already exists")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or local_session()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)

@@ -10,6 +10,7 @@ broadcast dictionary lookup, the same on tables and streams.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -67,9 +68,9 @@ class FraudModel:
         return out.select(*cols, vector_to_array(F.col("probability"))[1].alias("p"))
 
     def save(self, location: str) -> None:
-        """Write the pipeline and the dictionaries under ``location`` (replacing both)."""
-        self.pipeline.write().overwrite().save(f"{location}/pipeline")
-        self.dictionaries.write.mode("overwrite").parquet(f"{location}/dictionaries")
+        """Write the pipeline and the dictionaries under the new folder ``location``."""
+        self.pipeline.write().save(f"{location}/pipeline")
+        self.dictionaries.write.parquet(f"{location}/dictionaries")
 
     @staticmethod
     def load(spark: SparkSession, location: str) -> "FraudModel":
@@ -87,9 +88,13 @@ def fit(train: DataFrame, dictionaries: DataFrame, params: dict | None = None,
 
 
 def write_run_record(spark: SparkSession, location: str, params: dict, metrics: dict) -> None:
-    """Record the run's parameters and metrics as a one-row JSON table under ``location``."""
-    record = {"params": json.dumps(params, sort_keys=True), **metrics}
-    spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{location}/run")
+    """Record the run's parameters and metrics as a one-row JSON table under ``location``.
+
+    Written last, the record also marks the saved model as complete.
+    """
+    record = {"location": location, "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+              "params": json.dumps(params, sort_keys=True), **metrics}
+    spark.createDataFrame([record]).coalesce(1).write.json(f"{location}/run")
 
 
 def staged_margins(model: FraudModel, df: DataFrame, key: str) -> DataFrame:

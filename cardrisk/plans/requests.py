@@ -59,7 +59,7 @@ def score_requests_to(spark: SparkSession, requests: DataFrame, out: str) -> Dat
     staged validation, so each body is parsed exactly once.
     """
     validated = staged(validate_requests(requests), f"{out}/validated")
-    rejected_requests(validated).write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected_requests(validated).write.parquet(f"{out}/rejected")
     return request_predictions(validated)
 
 

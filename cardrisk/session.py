@@ -77,10 +77,11 @@ def models_dir(spark: SparkSession) -> str:
 
 
 def staged(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return it read back.
+    """Write ``df`` as Parquet to the new folder ``path`` and return it read back.
 
     Cuts the lineage: later readers start from the written table instead of
     recomputing (or, through predicate pushdown, re-deriving) its columns.
+    An existing ``path`` is an error, never replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
