@@ -42,6 +42,21 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", topic: str = TOPIC
      .options(**(options or {})).save(target))
 
 
+def publish_stream(stream: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
+                   topic: str = TOPIC_NAME, options: dict | None = None, trigger: dict | None = None):
+    """Publish every row arriving on ``stream`` as a message; returns the running query.
+
+    With ``fmt="kafka"`` delivery is at least once (Kafka's sink may repeat a
+    batch after a failure); a folder target is a file sink and exactly once.
+    """
+    messages = as_messages(stream).withColumn("topic", F.lit(topic))
+    writer = (messages.writeStream.format(fmt).option("checkpointLocation", checkpoint)
+              .options(**(options or {})).trigger(**(trigger or {"availableNow": True})))
+    if fmt == "kafka":
+        return writer.start()
+    return writer.start(target)
+
+
 def read_messages(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Published messages read back from a folder: ``key`` and ``value`` as text."""
     return (spark.read.format(fmt).load(target)

@@ -106,3 +106,12 @@ def test_append_sink_to_memory(spark, odd, scratch):
                              os.path.join(scratch, "cp"), fmt="memory", path="features_sink")
     jobs.finish(query)
     assert spark.table("features_sink").count() == topic_reports.decode_messages(spark, odd).count()
+
+
+def test_publishing_a_stream_round_trips_through_the_topic_folder(spark, odd, scratch):
+    rows = tables.training_rows(spark, odd)
+    source = spark.readStream.schema(rows.schema).option("pathGlobFilter", "training_rows.parquet").parquet(odd)
+    target = os.path.join(scratch, "topic")
+    jobs.finish(topic.publish_stream(source, target, os.path.join(scratch, "cp")))
+    published = [json.loads(r.value) for r in topic.read_messages(spark, target).collect()]
+    assert sorted(map(repr, published)) == sorted(map(repr, (r.asDict() for r in rows.collect())))
