@@ -20,16 +20,21 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 
 
 def prediction_observations(timings: DataFrame, route: str = "/predict", status: int = 200,
-                            seconds: str = "latency_seconds") -> DataFrame:
+                            seconds: str = "latency_seconds", dedup_delay: str | None = None) -> DataFrame:
     """Latency observations of successful predictions, one per request.
 
     Log lines repeating a request id are identical copies, so filtering
-    before the deduplicating shuffle is equivalent and shuffles less.
+    before the deduplicating shuffle is equivalent and shuffles less. On a
+    stream, ``dedup_delay`` bounds the remembered ids to a watermark on
+    ``started_at``; without it every id is remembered (exact).
     """
-    return (timings.filter((F.col("route") == route) & (F.col("status_code") == status)
-                           & F.col(seconds).isNotNull())
-            .select("request_id", F.col(seconds).alias("latency_seconds"))
-            .dropDuplicates(["request_id"]))
+    kept = timings.filter((F.col("route") == route) & (F.col("status_code") == status)
+                          & F.col(seconds).isNotNull())
+    if dedup_delay is None:
+        return kept.select("request_id", F.col(seconds).alias("latency_seconds")).dropDuplicates(["request_id"])
+    return (kept.select("request_id", "started_at", F.col(seconds).alias("latency_seconds"))
+            .withWatermark("started_at", dedup_delay)
+            .dropDuplicatesWithinWatermark(["request_id"]).drop("started_at"))
 
 
 def histogram_aggs(x: Column, bounds: Sequence[float] = LATENCY_BOUNDS) -> list[Column]:
