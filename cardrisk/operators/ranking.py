@@ -44,20 +44,27 @@ def quantile_bucketed(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS
             .transform(df).withColumn(_BUCKET, F.col(_BUCKET).cast("int")))
 
 
+#: Rows one window partition is sized for when buckets come from quantiles.
+ROWS_PER_BUCKET = 200_000
+
+
 def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
                    bucket: Column | None = None, groups: Sequence[str] = (),
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   suffix: str = "_running") -> DataFrame:
+                   suffix: str = "_running", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Inclusive running sums of ``values`` in the order of ``order``, per ``groups``.
 
     ``order`` must identify rows uniquely within a group. ``bucket`` must be
     non-decreasing in ``order``; when omitted, quantile buckets of the first
-    ordering column are used. Adds ``<value><suffix>`` for every value column.
+    ordering column are used, as many as the row count needs at about
+    ``rows_per_bucket`` rows each (at most ``buckets``), so ``df`` should be
+    a materialised table. Adds ``<value><suffix>`` for every value column.
     """
     if bucket is not None:
         keyed = df.withColumn(_BUCKET, bucket)
     else:
-        keyed = quantile_bucketed(df, order[0], buckets)
+        needed = max(1, min(buckets, -(-df.count() // rows_per_bucket)))
+        keyed = quantile_bucketed(df, order[0], needed)
     keys = [*groups, _BUCKET]
     totals = keyed.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
     bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()

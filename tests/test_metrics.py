@@ -76,9 +76,20 @@ def test_running_totals_match_cumulative_sums(spark):
     rnd = random.Random(1)
     rows = [(i, rnd.random() ** 4, rnd.randint(0, 5), i % 3) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, key double, v long, g int")
-    got = {r.id: r.v_running for r in running_totals(df, ["key", "id"], ["v"], groups=["g"], buckets=17).collect()}
+    got = {r.id: r.v_running for r in running_totals(df, ["key", "id"], ["v"], groups=["g"], buckets=17,
+                                                     rows_per_bucket=100).collect()}
     for g in range(3):
         acc = 0
         for i, key, v, grp in sorted((r for r in rows if r[3] == g), key=lambda r: (r[1], r[0])):
             acc += v
             assert got[i] == acc
+
+
+def test_auc_is_the_same_with_many_buckets(spark):
+    rows = made_up_scores(800, seed=11)
+    df = spark.createDataFrame(rows, "p double, label int")
+    counts = metrics.materialized(metrics.score_counts(df))
+    run = running_totals(counts, ["score"], ["neg"], rows_per_bucket=3)
+    many = {r.score: r.neg_running for r in run.collect()}
+    one = {r.score: r.neg_running for r in running_totals(counts, ["score"], ["neg"]).collect()}
+    assert many == one
