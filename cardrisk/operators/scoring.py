@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from cardrisk.functions.scoring import is_finite, prediction_columns, stand_in_probability
 
 
-def scorable(df_cols: dict[str, Column] | None = None) -> Column:
-    """True when amount is finite and hour, day_of_week, merchant and category are present."""
-    c = df_cols or {n: F.col(n) for n in ("amount", "hour", "day_of_week", "merchant", "category")}
-    return (is_finite(c["amount"]) & c["hour"].isNotNull() & c["day_of_week"].isNotNull()
-            & c["merchant"].isNotNull() & c["category"].isNotNull())
+def scorable(amount: str = "amount", hour: str = "hour", day_of_week: str = "day_of_week",
+             merchant: str = "merchant", category: str = "category") -> Column:
+    """True when the amount is finite and hour, day of week, merchant and category are present."""
+    return (is_finite(F.col(amount)) & F.col(hour).isNotNull() & F.col(day_of_week).isNotNull()
+            & F.col(merchant).isNotNull() & F.col(category).isNotNull())
 
 
 def with_predictions(df: DataFrame, p: Column) -> DataFrame:
