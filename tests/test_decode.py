@@ -11,7 +11,7 @@ TEXT = {"transaction_id", "customer_id", "merchant", "category", "timestamp"}
 INTS = {"hour", "day_of_week", "is_fraud"}
 
 
-def reference_decode(value):
+def plain_decode(value):
     """Decode one message by the rules, in plain Python: (fields, corrupt)."""
     nulls = {f: None for f in FIELDS}
     if value is None:
@@ -77,11 +77,11 @@ MESSAGES = [
 ]
 
 
-def test_decode_rules_match_reference(spark):
+def test_decode_rules_match_plain_decoder(spark):
     df = spark.createDataFrame([(i, 0, m) for i, m in enumerate(MESSAGES)], "offset long, partition int, value binary")
     got = {r.offset: r for r in rec.decode_records(df, envelope=()).collect()}
     for i, message in enumerate(MESSAGES):
-        fields, corrupt = reference_decode(message)
+        fields, corrupt = plain_decode(message)
         row = got[i]
         assert row.corrupt == corrupt, (message, row)
         for f in FIELDS:
@@ -96,12 +96,12 @@ def test_copies_count_once_and_redeliveries_are_kept(spark):
     assert sorted((r.partition, r.offset) for r in out.collect()) == [(0, 10), (0, 11), (1, 10)]
 
 
-def test_decode_matches_reference_on_odd_table(spark, odd):
+def test_decode_matches_plain_decoder_on_odd_table(spark, odd):
     from cardrisk.plans import topic_reports
     table = pq.read_table(f"{odd}/txn_topic.parquet", columns=["partition", "offset", "value"]).to_pylist()
     expected = {}
     for r in table:
-        expected[(r["partition"], r["offset"])] = reference_decode(r["value"])
+        expected[(r["partition"], r["offset"])] = plain_decode(r["value"])
     got = topic_reports.decode_messages(spark, odd).collect()
     assert len(got) == len(expected)
     for row in got:

@@ -15,7 +15,7 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def reference_validate(body):
+def plain_validate(body):
     """Validate one body by the rules, in plain Python: (valid, errors, values)."""
     try:
         obj = json.loads(body, parse_constant=_reject_constant)
@@ -80,13 +80,13 @@ def test_missing_fields_and_bad_bodies(spark):
     assert rows[6].valid and rows[6].merchant == "Walmart"
 
 
-def test_matches_reference_on_table(spark, sf001):
+def test_matches_plain_validator_on_table(spark, sf001):
     bodies = pq.read_table(f"{sf001}/score_requests.parquet", columns=["request_id", "body"]).to_pylist()
     got = {r.request_id: r for r in validate_requests(
         spark.read.parquet(f"{sf001}/score_requests.parquet")).collect()}
     assert len(got) == len(bodies)
     for b in bodies:
-        valid, errors, values = reference_validate(b["body"])
+        valid, errors, values = plain_validate(b["body"])
         row = got[b["request_id"]]
         assert (row.valid, list(row.errors)) == (valid, errors), b
         if valid:
