@@ -115,3 +115,28 @@ def test_publishing_a_stream_round_trips_through_the_topic_folder(spark, odd, sc
     jobs.finish(topic.publish_stream(source, target, os.path.join(scratch, "cp")))
     published = [json.loads(r.value) for r in topic.read_messages(spark, target).collect()]
     assert sorted(map(repr, published)) == sorted(map(repr, (r.asDict() for r in rows.collect())))
+
+
+def test_dictionary_drift_matches_plain_count(spark, data_dir):
+    from collections import Counter
+
+    from cardrisk.functions.validation import validate_requests
+    from cardrisk.plans import training_jobs
+    small = os.path.join(data_dir, "sf0.001")
+    got = {r.day: r for r in training_jobs.request_dictionary_drift(spark, small).collect()}
+    model = training_jobs.trained_model(spark, small)
+    known = {(r.column_name, r.label) for r in model.dictionaries.collect()}
+    counts = Counter()
+    for r in validate_requests(tables.score_requests(spark, small), keep=("request_id", "received_at")).collect():
+        if not r.valid:
+            continue
+        day = r.received_at.date()
+        m, c = ("merchant", r.merchant) not in known, ("category", r.category) not in known
+        counts[(day, "requests")] += 1
+        counts[(day, "m")] += m
+        counts[(day, "c")] += c
+        counts[(day, "any")] += m or c
+    assert set(got) == {d for d, _ in counts}
+    for day, row in got.items():
+        assert (row.requests, row.unseen_merchant, row.unseen_category, row.unseen_any) == (
+            counts[(day, "requests")], counts[(day, "m")], counts[(day, "c")], counts[(day, "any")])
