@@ -9,6 +9,7 @@ key, value``), which stands in for the topic where no broker is available.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,36 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", topic: str = TOPIC
     if fmt == "kafka":
         (messages.write.format("kafka").options(**(options or {})).option("topic", topic).save())
         return
-    (messages.withColumn("topic", F.lit(topic)).write.mode("append").format(fmt)
-     .options(**(options or {})).save(target))
+    spark = df.sparkSession
+    enveloped = with_envelope(messages, topic, published_offsets(spark, target, fmt))
+    enveloped.write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+
+def published_offsets(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame | None:
+    """Highest offset per partition already in a topic folder, or None for a new folder."""
+    try:
+        existing = spark.read.format(fmt).load(target)
+    except AnalysisException:
+        return None
+    return existing.groupBy("partition").agg(F.max("offset").alias("_last"))
+
+
+def with_envelope(messages: DataFrame, topic: str, last: DataFrame | None) -> DataFrame:
+    """Give folder-published messages the envelope a broker would: partition, offset, timestamp.
+
+    The partition is the writing task; offsets run contiguously within it,
+    after the highest offset that partition already holds (``last``, one row
+    per partition, broadcast). The timestamp is the create time.
+    """
+    pid = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)
+    numbered = messages.select(pid.alias("partition"), position.alias("_pos"), "key", "value")
+    if last is not None:
+        numbered = (numbered.join(F.broadcast(last), "partition", "left")
+                    .withColumn("_pos", F.col("_pos") + F.coalesce(F.col("_last") + 1, F.lit(0))))
+    return numbered.select("partition", F.col("_pos").alias("offset"),
+                           F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+                           F.lit(topic).alias("topic"), "key", "value")
 
 
 def publish_stream(stream: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",

@@ -140,3 +140,17 @@ def test_dictionary_drift_matches_plain_count(spark, data_dir):
     for day, row in got.items():
         assert (row.requests, row.unseen_merchant, row.unseen_category, row.unseen_any) == (
             counts[(day, "requests")], counts[(day, "m")], counts[(day, "c")], counts[(day, "any")])
+
+
+def test_published_folder_reads_back_as_a_topic(spark, odd, scratch):
+    from cardrisk.functions import records as rec
+    target = os.path.join(scratch, "topic")
+    rows = tables.training_rows(spark, odd).repartition(3)
+    topic.publish(rows, target)
+    topic.publish(rows, target)
+    folder = spark.read.parquet(target)
+    assert folder.count() == 2 * rows.count()
+    assert folder.select("partition", "offset").distinct().count() == folder.count()
+    records = rec.distinct_records(rec.decode_records(folder))
+    assert records.count() == 2 * rows.count()
+    assert records.filter("corrupt").count() == 0
