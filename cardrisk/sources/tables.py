@@ -7,7 +7,9 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TOPIC = "txn_topic"
 TRAINING_ROWS = "training_rows"
@@ -24,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Parquet at ``path`` read with a known schema; a folder never written reads as empty.
+
+    Outputs of jobs over empty input (a stream that ran no micro-batch, a store
+    that received no rows) hold no data files, so their schema cannot be
+    inferred and is given instead.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic records: partition, offset, timestamp, timestampType, topic, key, value."""
     return read_table(spark, tables_dir, TOPIC)

@@ -154,3 +154,19 @@ def test_published_folder_reads_back_as_a_topic(spark, odd, scratch):
     records = rec.distinct_records(rec.decode_records(folder))
     assert records.count() == 2 * rows.count()
     assert records.filter("corrupt").count() == 0
+
+
+def test_jobs_accept_empty_tables(spark, odd, scratch):
+    from cardrisk.plans import requests as req
+    empty = os.path.join(scratch, "empty")
+    for name in (tables.TOPIC, tables.TRAINING_ROWS, tables.SCORE_REQUESTS, tables.REQUEST_TIMINGS,
+                 tables.FEATURE_BATCHES):
+        tables.read_table(spark, odd, name).limit(0).write.parquet(tables.table_path(empty, name))
+    assert storage_jobs.feature_store_write_batches(spark, empty).count() == 0
+    assert storage_jobs.topic_to_feature_store(spark, empty).count() == 0
+    assert jobs.stream_transaction_features(spark, empty).count() == 0
+    assert jobs.stream_prediction_totals(spark, empty).count() == 0
+    assert topic_reports.roc_auc_exact(spark, empty).first().auc is None
+    streamed = sorted(tuple(r) for r in jobs.stream_latency_histogram(spark, empty).collect())
+    batch = sorted(tuple(r) for r in req.latency_histogram(spark, empty).collect())
+    assert streamed == batch and len(batch) == 15
