@@ -127,3 +127,33 @@ def test_encode_roundtrip_keeps_every_value(spark, odd):
     assert out.filter(~F.col("roundtrip_equal")).count() == 0
     nulls = out.filter(F.col("json").contains('"amount":null')).count()
     assert nulls > 0
+
+
+# Awkward values for any field, made up for the test. Text fields get numbers whose JSON text
+# is already canonical, since re-serialised numbers are written in canonical form.
+VALUE_POOL = [0, 3, -1, 47, 2 ** 31, 2 ** 40, 10 ** 30, 2.0, 2.5, -0.0, 1e3, 45.5, 1e300,
+              "45.5", "2", "NaN", "Infinity", "-Infinity", "abc", "", "Kestrel Mart", "Pell’s Diner",
+              True, False, None, {"a": [1, 2]}, [1, 2]]
+TEXT_POOL = [v for v in VALUE_POOL if not isinstance(v, float)] + [2.5, 45.5]
+
+
+def test_random_messages_match_plain_decoder(spark):
+    import random
+    rnd = random.Random(23)
+    messages = []
+    for i in range(600):
+        obj = {}
+        for f in FIELDS:
+            if rnd.random() < 0.1:
+                continue
+            obj[f] = rnd.choice(TEXT_POOL if f in TEXT else VALUE_POOL)
+        text = json.dumps(obj, allow_nan=False) if rnd.random() < 0.9 else json.dumps(obj)[: rnd.randint(0, 30)]
+        messages.append((i, 0, text.encode("utf-8")))
+    df = spark.createDataFrame(messages, "offset long, partition int, value binary")
+    got = {r.offset: r for r in rec.decode_records(df, envelope=()).collect()}
+    for i, _, message in messages:
+        fields, corrupt = plain_decode(message)
+        row = got[i]
+        assert row.corrupt == corrupt, message
+        for f in FIELDS:
+            assert same(row[f], fields[f]), (message, f, row[f], fields[f])

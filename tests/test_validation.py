@@ -91,3 +91,32 @@ def test_matches_plain_validator_on_table(spark, sf001):
         assert (row.valid, list(row.errors)) == (valid, errors), b
         if valid:
             assert {f: row[f] for f in REQUEST_FIELDS} == values
+
+
+# Awkward JSON values for any field, made up for the test.
+POOL = [0, 2, -1, 45, 2 ** 31, 2 ** 40, 10 ** 30, 2.0, 2.5, -0.0, 1e3, 45.5, 0.30000000000000004, 1e300,
+        "45.5", "2", "2.0", "2.5", "abc", "NaN", "", " 4", "1e3", "+5", ".5", "5.", "-7", "1,234.50",
+        "Kestrel Mart", True, False, None, {"a": 1}, [1, 2]]
+
+
+def test_random_bodies_match_plain_validator(spark):
+    import random
+    rnd = random.Random(17)
+    bodies = []
+    for i in range(600):
+        obj = {}
+        for f in REQUEST_FIELDS:
+            if rnd.random() < 0.1:
+                continue
+            obj[f] = rnd.choice(POOL)
+        if rnd.random() < 0.1:
+            obj["extra"] = rnd.choice(POOL)
+        bodies.append((i, json.dumps(obj)))
+    rows = {r.request_id: r for r in validate_requests(
+        spark.createDataFrame(bodies, "request_id long, body string")).collect()}
+    for i, body in bodies:
+        valid, errors, values = plain_validate(body)
+        row = rows[i]
+        assert (row.valid, list(row.errors)) == (valid, errors), body
+        if valid:
+            assert {f: row[f] for f in REQUEST_FIELDS} == values, body
