@@ -86,7 +86,7 @@ scored AS (
 labelled AS (SELECT * FROM scored WHERE label IN (0, 1))
 """
 
-EVENT_TIME = r"""CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+EVENT_TIME = r"""CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d(\.\d{1,6})?')
   THEN TRY_CAST(replace("timestamp", 'T', ' ') AS TIMESTAMP) END"""
 
 AMOUNT_BAND = """CASE WHEN amount < 50 THEN 'low' WHEN amount < 200 THEN 'medium'

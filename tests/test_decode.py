@@ -113,12 +113,13 @@ def test_decode_matches_plain_decoder_on_odd_table(spark, odd):
 
 def test_event_time_parsing(spark):
     texts = ["2026-03-02T03:04:05", "2026-03-02T03:04:05.1", "2026-03-02T03:04:05.123456",
-             "2026-03-02T03:04:05+01:00", "2026-03-02 03:04:05", "2026-02-30T01:00:00", None, "x"]
+             "2026-03-02T03:04:05+01:00", "2026-03-02 03:04:05", "2026-02-30T01:00:00", None, "x",
+             "2026-03-02T03:04:60", "2026-03-02T24:00:00", "2026-03-02T03:04:05."]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.e for r in df.select(rec.event_time(F.col("t")).alias("e")).collect()]
     assert [g.isoformat() if g else None for g in got] == [
         "2026-03-02T03:04:05", "2026-03-02T03:04:05.100000", "2026-03-02T03:04:05.123456",
-        None, None, None, None, None]
+        None, None, None, None, None, None, None, None]
 
 
 def test_encode_roundtrip_keeps_every_value(spark, odd):
