@@ -59,10 +59,11 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str | Sequence
                            & (F.col("_cum") >= F.col("_quota")))
                 .select(label, F.col("_b").alias("_edge"),
                         (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")))
-    labels = counts.select(label).distinct()
-    # A label whose quota is zero has no edge bucket: every row trains.
-    edges = (labels.join(F.broadcast(boundary), label, "left")
-             .select(F.col(label).alias("_label"), F.coalesce("_edge", F.lit(-1)).alias("_edge"),
+    labels = counts.select(F.col(label).alias("_label")).distinct()
+    bounds = boundary.select(F.col(label).alias("_bound_label"), "_edge", "_need")
+    # A label whose quota is zero has no edge bucket: every row trains. Null is a label too.
+    edges = (labels.join(F.broadcast(bounds), F.col("_label").eqNullSafe(F.col("_bound_label")), "left")
+             .select("_label", F.coalesce("_edge", F.lit(-1)).alias("_edge"),
                      F.coalesce("_need", F.lit(0)).alias("_need")))
     joined = (keyed.join(F.broadcast(edges), F.col(label).eqNullSafe(F.col("_label")))
               .drop("_label"))

@@ -78,3 +78,13 @@ def test_union_classes_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, v string")
     b = spark.createDataFrame([("y", 2)], "v string, id int")
     assert sorted(sampling.union_classes(a, b).collect()) == sorted([(1, "x"), (1, "x"), (2, "y")])
+
+
+def test_null_label_is_a_class_with_its_own_quota(spark):
+    rows = [(i, None if i < 50 else i % 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "row_id long, is_fraud int")
+    split = sampling.stratified_split(df, buckets=7).collect()
+    tests = {}
+    for r in split:
+        tests[r.is_fraud] = tests.get(r.is_fraud, 0) + (r.split == "test")
+    assert tests == {None: 10, 0: 95, 1: 95}
