@@ -100,9 +100,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     # The finer edge bucket goes to the side that leaves the source nearer to its target.
     fine = fine.select(F.col("source").alias("s2"),
                        (F.col("edge") + F.when(F.col("wanted") * 2 > F.col("words"), 1).otherwise(0)).alias("e2"))
-    thresholds = (targets.join(coarse.drop("wanted"), F.col("source").eqNullSafe(F.col("s1")), "left")
-                  .join(fine, F.col("source").eqNullSafe(F.col("s2")), "left")
-                  .select(F.col("source").alias("_source"), "source_size", "target", "whole", "e1", "e2"))
+    # Written, so that Spark knows the size and need not shuffle the documents if it is small.
+    thresholds = staged(targets.join(coarse.drop("wanted"), F.col("source").eqNullSafe(F.col("s1")), "left")
+                        .join(fine, F.col("source").eqNullSafe(F.col("s2")), "left")
+                        .select(F.col("source").alias("_source"), "source_size", "target", "whole", "e1", "e2"),
+                        run_dir(docs.sparkSession, "mix-thresholds"))
 
     once_more = (_bucket(0) < F.col("e1")) | ((_bucket(0) == F.col("e1")) & (_bucket(1) < F.col("e2")))
     copies = (F.col("whole") + F.when(once_more, 1).otherwise(0)).cast("int")

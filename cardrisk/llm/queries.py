@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import (decontamination, exact_dedup, jaccard_join, language_id, line_dedup, mixing, quality,
-                          token_counts, toxicity)
+from cardrisk.llm import (decontamination, exact_dedup, jaccard_join, katz, language_id, line_dedup, mixing,
+                          quality, token_counts, toxicity)
 from cardrisk.sources.tables import read_table
 
 
@@ -56,6 +56,15 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def score_with_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a bigram model of the documents outside fold 1 of 5."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = katz.fit_katz(docs.where(_fold(5) != 1))
+    return katz.score_texts(docs, model).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def predict_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document with a model fitted on the documents outside fold 1 of 3."""
     docs = read_table(spark, tables_dir, "documents")
