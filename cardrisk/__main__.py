@@ -5,8 +5,8 @@
 
 Without ``--out`` the first rows are printed; with it the whole result is
 written to the new folder ``PATH`` (``--replace`` allows an existing one).
-The session comes from ``spark-submit`` / ``pyspark`` settings when present,
-else a local session is started.
+The session follows the ``spark-submit`` or ``spark-defaults.conf`` settings, the
+master among them; without any it runs on this machine.
 """
 
 from __future__ import annotations
@@ -50,10 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
-    from pyspark.sql import SparkSession
-
-    from cardrisk.session import local_session
-    spark = SparkSession.getActiveSession() or local_session()
+    from cardrisk.session import configured_session
+    spark = configured_session()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         writer = result.write.mode("overwrite" if args.replace else "errorifexists")

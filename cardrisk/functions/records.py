@@ -36,7 +36,20 @@ _DECODE_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
     # "NaN", "Infinity" and "-Infinity" are valid amounts.
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
+#: Other spellings of infinity, which the parser would take for numbers.
+_ODD_INFINITY = r'"amount"\s*:\s*"(\+INF|-INF|\+Infinity)"'
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True if ``text`` holds one JSON value and nothing after it; null for null.
+
+    Parsers stop at the end of the first value. As the first element of a list
+    with a known second one, the text must end there too.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(',"~end~"]'))
+    return F.when(text.isNotNull(), F.coalesce(F.json_array_length(listed) == 2, F.lit(False)))
 
 #: The envelope columns of a topic record, as a Kafka source delivers them.
 TOPIC_SCHEMA = StructType([
@@ -60,10 +73,14 @@ def decode_value(value: Column) -> Column:
 
     Returns a struct with the nine transaction fields and ``corrupt``.
     """
-    parsed = F.from_json(value_text(value), _DECODE_SCHEMA, _DECODE_OPTIONS)
-    corrupt = value.isNotNull() & (parsed.isNull() | parsed[_CORRUPT].isNotNull())
-    fields = [parsed[name].alias(name) for name in TRANSACTION_FIELDS]
-    return F.struct(*fields, corrupt.alias("corrupt"))
+    text = value_text(value)
+    parsed = F.from_json(F.when(is_one_json_value(text), text).otherwise(F.when(text.isNotNull(), "")),
+                         _DECODE_SCHEMA, _DECODE_OPTIONS)
+    odd = F.coalesce(F.abs(parsed["amount"]) == float("inf"), F.lit(False)) & text.rlike(_ODD_INFINITY)
+    corrupt = value.isNotNull() & (parsed.isNull() | parsed[_CORRUPT].isNotNull() | odd)
+    fields = {name: parsed[name] for name in TRANSACTION_FIELDS}
+    fields["amount"] = F.when(~odd, parsed["amount"])
+    return F.struct(*[field.alias(name) for name, field in fields.items()], corrupt.alias("corrupt"))
 
 
 def decode_records(raw: DataFrame, envelope: tuple[str, ...] = ("timestamp",)) -> DataFrame:
@@ -109,7 +126,7 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-_EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):([0-5]\d):([0-5]\d(?:\.\d{1,6})?)$"
+_EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):([0-5]\d):([0-5]\d(?:\.\d{1,6})?)\z"
 
 
 def event_time(text: Column) -> Column:

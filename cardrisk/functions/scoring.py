@@ -76,7 +76,7 @@ def money(amount: Column) -> Column:
 
 def money_sum(amount: Column) -> Column:
     """Exact sum of amounts in cents; 0 when there is nothing to add."""
-    return F.coalesce(F.sum(money(amount)), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")
+    return F.coalesce(F.sum(amount.cast("decimal(28,2)")), F.lit(0).cast("decimal(38,2)")).cast("decimal(18,2)")
 
 
 def is_finite(x: Column) -> Column:

@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.records import is_one_json_value
+
 #: The required request fields, in the order errors are listed.
 REQUEST_FIELDS = ("amount", "hour", "day_of_week", "merchant", "category")
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -72,7 +74,7 @@ def validate_requests(requests: DataFrame, body: str = "body",
     re-derived inside a larger expression.
     """
     keep_cols = [F.col(k) for k in keep]
-    parsed = requests.select(*keep_cols, F.try_parse_json(F.col(body)).alias("_v"))
+    parsed = requests.select(*keep_cols, F.try_parse_json(F.when(is_one_json_value(F.col(body)), F.col(body))).alias("_v"))
     fields = parsed.select(
         *keep, F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
         *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_f_{n}") for n in REQUEST_FIELDS])

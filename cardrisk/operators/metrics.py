@@ -124,8 +124,8 @@ def roc_auc(df: DataFrame, score: str = "p", label: str = "label",
                                    F.sum("neg").alias("negatives"))
     den = F.col("positives").cast("double") * F.col("negatives")
     return agg.select(*groups, F.when(den > 0, F.col("_num") / den).alias("auc"),
-                      F.col("positives").cast("long").alias("positives"),
-                      F.col("negatives").cast("long").alias("negatives"))
+                      F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+                      F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"))
 
 
 def roc_curve(df: DataFrame, score: str = "p", label: str = "label") -> DataFrame:

@@ -5,7 +5,7 @@ The model is a class-weighted gradient-boosted tree classifier (MLlib
 ``PipelineModel``. The merchant and category dictionaries are stored beside
 it as a Parquet table, so a scoring job loads both from one location and
 encodes text exactly as training did. Scoring is a narrow projection plus a
-broadcast dictionary lookup, the same on tables and streams.
+dictionary lookup, the same on tables and streams.
 """
 
 from __future__ import annotations
@@ -36,16 +36,11 @@ DEFAULT_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "seed": 42,
                   "minWeightFractionPerNode": 0.02}
 
 
-def model_inputs(df: DataFrame, dictionaries: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def model_inputs(df: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add the two flags (0..5 night rule) and both dictionary codes."""
     flagged = df.select("*", feat.high_amount_flag(F.col("amount")).alias("is_high_amount"),
                         feat.night_hour_flag(F.col("hour")).alias("is_night_hour"))
-    return encoding.encode(flagged, dictionaries, broadcast=broadcast)
-
-
-def small_enough_to_broadcast(dictionaries: DataFrame) -> bool:
-    """Whether the dictionaries (all columns together) fit the broadcast limit; counted once."""
-    return dictionaries.count() <= encoding.BROADCAST_ROW_LIMIT
+    return encoding.encode(flagged, dictionaries)
 
 
 def build_pipeline(params: dict | None = None, label: str = "label", weight: str | None = "weight") -> Pipeline:
@@ -64,13 +59,10 @@ class FraudModel:
 
     pipeline: PipelineModel
     dictionaries: DataFrame
-    broadcast_dictionaries: bool | None = None
 
     def probability(self, df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
         """Rows of ``df`` with ``p``, the fraud-class probability (unrounded)."""
-        if self.broadcast_dictionaries is None:
-            self.broadcast_dictionaries = small_enough_to_broadcast(self.dictionaries)
-        inputs = model_inputs(df, self.dictionaries, self.broadcast_dictionaries)
+        inputs = model_inputs(df, self.dictionaries)
         out = self.pipeline.transform(inputs)
         cols = list(keep) if keep is not None else list(df.columns)
         return out.select(*cols, vector_to_array(F.col("probability"))[1].alias("p"))

@@ -40,6 +40,15 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
     return spark
 
 
+def configured_session(app_name: str = "cardrisk") -> SparkSession:
+    """The active session, or one on whatever master and settings Spark is configured with."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
+    for key, value in DEFAULT_CONF.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, taken from the session.
 

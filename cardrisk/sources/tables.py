@@ -35,7 +35,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

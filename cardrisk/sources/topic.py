@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cardrisk.functions.records import TOPIC_SCHEMA
 
 TOPIC_NAME = "transactions"
+#: File bytes that one micro-batch reads at most, unless a number of files is given.
+BYTES_PER_TRIGGER = 64 << 30
 
 
 def as_messages(df: DataFrame) -> DataFrame:
@@ -76,14 +79,23 @@ def publish_stream(stream: DataFrame, target: str, checkpoint: str, fmt: str = "
     """Publish every row arriving on ``stream`` as a message; returns the running query.
 
     With ``fmt="kafka"`` delivery is at least once (Kafka's sink may repeat a
-    batch after a failure); a folder target is a file sink and exactly once.
+    batch after a failure). In a folder, offsets follow from the batch and the
+    row's place in it, so a repeated batch gives copies at the same positions,
+    which readers of the topic count once. One stream may write to a folder.
     """
-    messages = as_messages(stream).withColumn("topic", F.lit(topic))
-    writer = (messages.writeStream.format(fmt).option("checkpointLocation", checkpoint)
-              .options(**(options or {})).trigger(**(trigger or {"availableNow": True})))
+    messages = as_messages(stream)
+    trigger = trigger or {"availableNow": True}
     if fmt == "kafka":
-        return writer.start()
-    return writer.start(target)
+        return (messages.withColumn("topic", F.lit(topic)).writeStream.format(fmt).options(**(options or {}))
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        placed = with_envelope(batch, topic, None).withColumn(
+            "offset", F.col("offset") + F.lit((batch_id + 1) << 33))
+        placed.write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+    return (messages.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
 def read_messages(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
@@ -92,30 +104,38 @@ def read_messages(spark: SparkSession, target: str, fmt: str = "parquet") -> Dat
             .select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")))
 
 
-def topic_stream(spark: SparkSession, location: str, fmt: str = "parquet", file_glob: str | None = None,
+def topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
                  options: dict | None = None, starting: str = "earliest",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the topic as a stream of Kafka-shaped records.
 
     For ``kafka``, ``location`` is the topic name and ``options`` must hold
-    the bootstrap servers. For a folder, new files that appear are new
-    records; ``file_glob`` selects the topic's files within it.
+    the bootstrap servers. For a folder, new files that appear are new records.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").options(**(options or {}))
                   .option("subscribe", location).option("startingOffsets", starting))
         return reader.load()
     reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(location)
+    return _paced(reader, max_files_per_trigger).load(location)
+
+
+def _paced(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Limit what one micro-batch reads, so a large backlog is worked off in steps."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+
+
+def table_files(folder: str, name: str) -> str:
+    """A path that streams the table ``name`` whether it is one file or a folder of files.
+
+    A stream lists the files inside what its path matches; written as a pattern,
+    the path may also match the table's only file itself.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` (``<name>.parquet``) in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return _paced(spark.readStream.schema(schema), max_files_per_trigger).parquet(table_files(folder, name))
