@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cardrisk.llm import words as w
-from cardrisk.llm.sampling import class_sample
+from cardrisk.llm.sampling import labelled_sample
 
 #: Byte trigrams are counted in this many buckets.
 BUCKETS = 1 << 15
@@ -70,8 +70,8 @@ class LanguageModel:
         return loss.argmin(axis=1), odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
-    """Fit on documents with ``text`` and ``lang``, at most about ``per_language`` of each language.
+def fit_languages(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
+    """Fit on documents with ``doc_id``, ``text`` and ``lang``, at most about ``per_language`` of each language.
 
     The cluster counts trigrams by language. From the counts, each bit gets a
     naive Bayes classifier between the languages on its two sides.
@@ -87,7 +87,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
                     [pa.array(names[cell // BUCKETS].tolist(), pa.string()), pa.array(cell % BUCKETS), pa.array(n)],
                     names=["lang", "bucket", "n"])
 
-    sample = class_sample(labelled.select("text", "lang").where("text is not null"), "lang", per_language)
+    sample = labelled_sample(docs, docs, "lang", per_language, per_class=True)
     counts = (sample.mapInArrow(count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())

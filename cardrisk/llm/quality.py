@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cardrisk.llm import words as w
-from cardrisk.llm.sampling import class_sample
+from cardrisk.llm.sampling import labelled_sample
 
 #: Kinds of bytes whose shares describe a line; bytes not listed are "other" signs.
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t\r\x0b\x0c", b".,", b"!?",
@@ -106,17 +106,17 @@ class QualityModel:
         return np.add.reduceat(good * lengths, first[:-1]) / np.add.reduceat(lengths, first[:-1])
 
 
-def fit_quality(labelled: DataFrame, documents: int = 4000, turns: int = 200, penalty: float = 1e-3) -> QualityModel:
-    """Fit on documents with ``text`` and ``quality`` (0 or 1), at most about ``documents`` of them.
+def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = 4000, turns: int = 200,
+                penalty: float = 1e-3) -> QualityModel:
+    """Fit on ``docs`` with a ``quality`` label (0 or 1) in ``labels``, at most about ``documents`` of them.
 
     Only documents have labels, so all lines of a document are taken to have its
     label. The conditional likelihood, averaged so that documents count alike
     however many lines they have, is raised by gradient steps. Without labelled
     rows every text scores 0.5.
     """
-    rated = labelled.select("text", F.col("quality").cast("int").alias("quality"), F.lit(1).alias("all"))
-    sample = class_sample(rated.where("quality is not null"), "all", documents)
-    table = sample.select(F.coalesce("text", F.lit("")).alias("text"), "quality").toArrow()
+    sample = labelled_sample(docs, labels, "quality", documents)
+    table = sample.select(F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("int")).toArrow()
     n_features = 3 * (_N_KINDS + 3)
     model = QualityModel(np.zeros(n_features), np.ones(n_features), np.zeros(n_features + 1), np.zeros((2, 2)))
     if not table.num_rows:

@@ -51,7 +51,7 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity with a model fitted on the labels outside fold 0 of 5."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(_fold(5) != 0))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -84,7 +84,7 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for quality with a model fitted on the labels outside fold 2 of 4."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels.where(_fold(4) != 2), "doc_id"))
+    model = quality.fit_quality(docs, labels.where(_fold(4) != 2))
     return (docs.select("doc_id", (_fold(4) == 2).alias("held_out"),
                         quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

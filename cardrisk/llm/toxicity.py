@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cardrisk.llm import words as w
-from cardrisk.llm.sampling import class_sample
+from cardrisk.llm.sampling import labelled_sample
 from cardrisk.operators.ranking import unit_uniform
 from cardrisk.session import run_dir, staged
 
@@ -48,7 +48,7 @@ def dense_features(text: bytes, lexicon: dict[bytes, float]) -> list[float]:
             text.count(b"!") / n_bytes, disguised / n_words]
 
 
-def toxic_lexicon(labelled: DataFrame, most_words: int = 500, min_share: float = 0.03) -> dict[bytes, float]:
+def toxic_lexicon(labelled: DataFrame, most_words: int = 500, min_share: float = 0.01) -> dict[bytes, float]:
     """Words that mark toxic documents, with their log-odds: at most ``most_words``, learned from the labels.
 
     A word must be in at least ``min_share`` of the toxic documents and in five
@@ -88,15 +88,14 @@ def _rated(model: ToxicityModel, features: DataFrame) -> DataFrame:
             .drop("rawPrediction", "probability", "prediction", "features"))
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 10_000, trees: int = 20, depth: int = 4) -> ToxicityModel:
-    """Fit on documents with ``text`` and ``toxic`` (0 or 1), at most about ``per_class`` of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 20_000, trees: int = 20, depth: int = 4) -> ToxicityModel:
+    """Fit on ``docs`` with a ``toxic`` label (0 or 1) in ``labels``, at most about ``documents`` of them.
 
     A fifth of the sample is kept from the trees and calibrates them. Without
     both labels there is nothing to learn, and every text scores 0.
     """
-    spark = labelled.sparkSession
-    sample = staged(class_sample(labelled.select("text", F.col("toxic").cast("int").alias("toxic")), "toxic", per_class),
-                    run_dir(spark, "toxicity-sample"))
+    spark = docs.sparkSession
+    sample = staged(labelled_sample(docs, labels, "toxic", documents), run_dir(spark, "toxicity-sample"))
     model = ToxicityModel(toxic_lexicon(sample), None, None)
     data = staged(sample.select(F.col("toxic").cast("double").alias("label"), model.features(F.col("text"))
                                 .alias("features"), (unit_uniform(F.coalesce("text", F.lit("")), 29) < 0.2)
