@@ -159,32 +159,109 @@ def shingle_set_ids(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", identify("text").alias("s")).select("doc_id", "s.*")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``u``, ``v``) of set ids whose sets are similar, by comparing the sets themselves."""
+def _with_texts(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``pairs`` of set ids (``u``, ``v``) with one text of each set, ``text_u`` and ``text_v``."""
     @arrow_udf("long")
     def identify(texts: pa.Array) -> pa.Array:
         parts = [set_ids(*shingle_sets(part, width)) for _, part in w.slices(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
 
-    @arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        answers = np.zeros(len(left), bool)
-        for start, part in w.slices(left):
-            a, a_bounds = shingle_sets(part, width)
-            b, b_bounds = shingle_sets(right.slice(start, len(part)), width)
-            for i in range(len(part)):
-                x, y = a[a_bounds[i]:a_bounds[i + 1]], b[b_bounds[i]:b_bounds[i + 1]]
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
-                answers[start + i] = 100 * common >= percent * (len(x) + len(y) - common)
-        return pa.array(answers)
-
     needed = pairs.select(F.col("u").alias("set_id")).unionByName(pairs.select(F.col("v").alias("set_id"))).distinct()
     texts = staged(docs.select("text", identify("text").alias("set_id")).join(needed, "set_id", "left_semi")
                    .groupBy("set_id").agg(F.min("text").alias("text")), run_dir(docs.sparkSession, "set-texts"))
     left = texts.select(F.col("set_id").alias("u"), F.col("text").alias("text_u"))
     right = texts.select(F.col("set_id").alias("v"), F.col("text").alias("text_v"))
-    return (pairs.join(left, "u").join(right, "v").where(similar("text_u", "text_v")).select("u", "v"))
+    return pairs.join(left, "u").join(right, "v")
+
+
+def _set_pairs(left: pa.Array, right: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingle sets of each pair of texts."""
+    for start, part in w.slices(left):
+        a, a_bounds = shingle_sets(part, width)
+        b, b_bounds = shingle_sets(right.slice(start, len(part)), width)
+        for i in range(len(part)):
+            yield a[a_bounds[i]:a_bounds[i + 1]], b[b_bounds[i]:b_bounds[i + 1]]
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``u``, ``v``) of set ids whose sets are similar, by comparing the sets themselves."""
+    @arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        answers = []
+        for x, y in _set_pairs(left, right, width):
+            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            answers.append(100 * common >= percent * (len(x) + len(y) - common))
+        return pa.array(answers, pa.bool_())
+
+    return _with_texts(pairs, docs, width).where(similar("text_u", "text_v")).select("u", "v")
+
+
+def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
+               percent: int) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare after every member ``u`` of a group was compared with its centre ``v``.
+
+    Comparing all members of a group with each other would take the square of
+    its size. Instead each member is described by its difference r from what most
+    of the group have in common. Two members whose differences share no shingle
+    are r(x) + r(y) apart, so they are similar only if a(x) + a(y) <= 0, where
+    a = (100 + percent) * r - (100 - percent) * size. Then both are similar to
+    the member with the least a, too. It is enough to compare all with that one,
+    and those that share a shingle of their differences with each other.
+
+    Returns the pairs with that member, and the lists of those that share a
+    shingle (``key``, ``set_id``, ``component``).
+    """
+    spark = docs.sparkSession
+    component = groups.withColumnRenamed("component", "_component")
+    placed = (stars.join(component.withColumnRenamed("node", "u"), "u", "left")
+              .withColumn("component", F.coalesce("_component", "u")).drop("_component"))
+    open_groups = (placed.groupBy("v").agg(F.count("*").alias("members"), F.min("component").alias("a"),
+                                           F.max("component").alias("b"))
+                   .where("a != b").select("v", "members"))
+    texts = staged(_with_texts(staged(placed.join(open_groups, "v"), run_dir(spark, "open-groups")), docs, width),
+                   run_dir(spark, "open-texts"))
+
+    @arrow_udf("array<long>")
+    def difference(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([np.setxor1d(x, y, assume_unique=True).view(np.int64)
+                         for x, y in _set_pairs(left, right, width)], pa.list_(pa.int64()))
+
+    @arrow_udf("a long, first array<long>")
+    def from_common(left: pa.Array, right: pa.Array, own: pa.Array) -> pa.Array:
+        scores, firsts = [], []
+        for (x, y), flipped in zip(_set_pairs(left, right, width), own):
+            flipped = np.sort(np.array(flipped.as_py() or [], np.int64).view(np.uint64))
+            apart = np.setxor1d(np.setxor1d(x, y, assume_unique=True), flipped, assume_unique=True)
+            scores.append((100 + percent) * len(apart) - (100 - percent) * len(x))
+            # Similar members share all but so many of a long difference, so one is among its first.
+            firsts.append(apart[:most_different(len(x), percent) + 1].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(scores, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+                                          names=["a", "first"])
+
+    # What most members lack or have unlike the centre is the centre's own peculiarity.
+    own = (texts.select("v", "members", F.explode(difference("text_u", "text_v")).alias("shingle"))
+           .groupBy("v", "members", "shingle").count().where("count * 2 > members")
+           .groupBy("v").agg(F.collect_list("shingle").alias("own")))
+    described = staged(texts.join(own, "v", "left").select("u", "v", "component", from_common(
+        "text_u", "text_v", "own").alias("d")).select("u", "v", "component", "d.*"), run_dir(spark, "differences"))
+    nearest = described.groupBy("v").agg(F.min_by("u", F.struct("a", "u")).alias("w"))
+    with_nearest = described.join(nearest, "v").where("u != w").select("u", F.col("w").alias("v"))
+    shared = described.select(F.col("u").alias("set_id"), "component", "v", F.explode("first").alias("shingle"))
+    return with_nearest, _split_lists(shared.select(F.xxhash64("v", "shingle").alias("key"), "set_id", "component"))
+
+
+def _split_lists(entries: DataFrame) -> DataFrame:
+    """The lists whose members are in more than one component."""
+    split = (entries.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a != b").select("key"))
+    return entries.join(split, "key", "left_semi")
+
+
+def _all_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of members of a list that are in different components."""
+    other = entries.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"))
+    return (entries.withColumnRenamed("set_id", "u").join(other, "key")
+            .where("u > v and component != other").select("u", "v").distinct())
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -194,9 +271,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ``component_id``, the smallest id reachable over links, its own included.
 
     Equal sets are one node. In every list the members are first compared with
-    one of them. Members that this leaves in different components are then
-    compared with each other, so no link between components is missed, while a
-    large group of near copies costs one comparison per member and list.
+    the most central of them. Where that leaves several components, the members
+    that could still be similar are compared. This misses no link between
+    components, and leaves out most pairs of a large group of near copies.
 
     Null and empty texts have no shingles and link with nothing. Rows that share
     an id are linked by it in the result only if their sets are similar. A null
@@ -217,26 +294,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
              .withColumn("hub_kind", F.first("kind").over(whole_list))
              .where("set_id != hub and hub_kind != 1"))
     lists = staged(lists.select("key", "set_id", "hub", "kind"), run_dir(spark, "shared-lists"))
-    first_pairs = staged(lists.select(F.col("set_id").alias("u"), F.col("hub").alias("v")).distinct(),
-                         run_dir(spark, "pairs"))
-    links = staged(_verified(first_pairs, docs, width, percent), run_dir(spark, "links"))
-    groups = staged(connected_components(links), run_dir(spark, "groups"))
-
     entries = lists.where(F.col("kind") == PART)
-    entries = entries.select("key", "set_id").unionByName(
-        entries.select("key", F.col("hub").alias("set_id"))).distinct()
-    placed = (entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    placed = placed.join(split.select("key"), "key", "left_semi")
-    other = placed.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"))
-    second_pairs = staged(placed.withColumnRenamed("set_id", "u").join(other, "key")
-                          .where("u > v and component != other").select("u", "v").distinct()
-                          .join(first_pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")),
-                                ["u", "v"], "left_anti"), run_dir(spark, "pairs"))
-    if not second_pairs.isEmpty():
-        more = _verified(second_pairs, docs, width, percent)
-        groups = staged(connected_components(links.unionByName(more)), run_dir(spark, "groups"))
+    entries = staged(entries.select("key", "set_id").unionByName(
+        entries.select("key", F.col("hub").alias("set_id"))).distinct(), run_dir(spark, "list-entries"))
+    pairs = lists.where(F.col("kind") != PART).select(F.col("set_id").alias("u"), F.col("hub").alias("v"))
+    # Of near copies, the one that shares most lists is nearest to all others.
+    central = (entries.join(entries.groupBy("set_id").count(), "set_id").groupBy("key")
+               .agg(F.max(F.struct("count", "set_id"))["set_id"].alias("v")))
+    stars = staged(entries.join(central, "key").select(F.col("set_id").alias("u"), "v").where("u != v").distinct(),
+                   run_dir(spark, "stars"))
+    first = staged(stars.unionByName(pairs).distinct(), run_dir(spark, "pairs"))
+    links = staged(_verified(first, docs, width, percent), run_dir(spark, "links"))
+    groups = staged(connected_components(links), run_dir(spark, "groups"))
+    pairs, left = _remaining(stars, groups, docs, width, percent)
+    last = staged(pairs.unionByName(_all_pairs(left)).distinct(), run_dir(spark, "pairs"))
+    if not last.isEmpty():
+        links = links.unionByName(_verified(last, docs, width, percent))
+        groups = staged(connected_components(links), run_dir(spark, "groups"))
 
     linked = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
