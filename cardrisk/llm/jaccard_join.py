@@ -206,10 +206,16 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
     are r(x) + r(y) apart, so they are similar only if a(x) + a(y) <= 0, where
     a = (100 + percent) * r - (100 - percent) * size. Then both are similar to
     the member with the least a, too. It is enough to compare all with that one,
-    and those that share a shingle of their differences with each other.
+    and those with each other whose differences share enough shingles.
 
-    Returns the pairs with that member, and the lists of those that share a
-    shingle (``key``, ``set_id``, ``component``).
+    How many are enough follows from r. Similar sets are at most d apart, so of
+    two differences, put in one order, the shorter has a shared shingle among its
+    first d / 2 + 1 and the longer has it among its first d + 1. Shingles that the
+    common text lacks come first in that order, because few members share them.
+
+    Returns the pairs with that member, and the lists of those that have one of
+    these shingles (``key``, ``set_id``, ``component``, ``apart`` for r, and
+    ``leading`` where the shingle is among the first d / 2 + 1).
     """
     spark = docs.sparkSession
     component = groups.withColumnRenamed("component", "_component")
@@ -226,17 +232,20 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
         return pa.array([np.setxor1d(x, y, assume_unique=True).view(np.int64)
                          for x, y in _set_pairs(left, right, width)], pa.list_(pa.int64()))
 
-    @arrow_udf("a long, first array<long>")
+    @arrow_udf("a long, apart long, half long, first array<long>")
     def from_common(left: pa.Array, right: pa.Array, own: pa.Array) -> pa.Array:
-        scores, firsts = [], []
+        rows = []
         for (x, y), flipped in zip(_set_pairs(left, right, width), own):
             flipped = np.sort(np.array(flipped.as_py() or [], np.int64).view(np.uint64))
             apart = np.setxor1d(np.setxor1d(x, y, assume_unique=True), flipped, assume_unique=True)
-            scores.append((100 + percent) * len(apart) - (100 - percent) * len(x))
-            # Similar members share all but so many of a long difference, so one is among its first.
-            firsts.append(apart[:most_different(len(x), percent) + 1].view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(scores, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                                          names=["a", "first"])
+            added = np.isin(apart, x, assume_unique=True)
+            limit = most_different(len(x), percent)
+            rows.append(((100 + percent) * len(apart) - (100 - percent) * len(x), len(apart), limit // 2,
+                         np.concatenate([apart[added], apart[~added]])[:limit + 1].view(np.int64)))
+        scores, lengths, halves, firsts = zip(*rows) if rows else ((), (), (), ())
+        return pa.StructArray.from_arrays(
+            [*(pa.array(x, pa.int64()) for x in (scores, lengths, halves)), pa.array(firsts, pa.list_(pa.int64()))],
+            names=["a", "apart", "half", "first"])
 
     # What most members lack or have unlike the centre is the centre's own peculiarity.
     own = (texts.select("v", "members", F.explode(difference("text_u", "text_v")).alias("shingle"))
@@ -246,8 +255,10 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
         "text_u", "text_v", "own").alias("d")).select("u", "v", "component", "d.*"), run_dir(spark, "differences"))
     nearest = described.groupBy("v").agg(F.min_by("u", F.struct("a", "u")).alias("w"))
     with_nearest = described.join(nearest, "v").where("u != w").select("u", F.col("w").alias("v"))
-    shared = described.select(F.col("u").alias("set_id"), "component", "v", F.explode("first").alias("shingle"))
-    return with_nearest, _split_lists(shared.select(F.xxhash64("v", "shingle").alias("key"), "set_id", "component"))
+    shared = described.select(F.col("u").alias("set_id"), "component", "v", "apart", "half",
+                              F.posexplode("first").alias("at", "shingle"))
+    return with_nearest, _split_lists(shared.select(F.xxhash64("v", "shingle").alias("key"), "set_id", "component",
+                                                    "apart", (F.col("at") <= F.col("half")).alias("leading")))
 
 
 def _split_lists(entries: DataFrame) -> DataFrame:
@@ -257,11 +268,13 @@ def _split_lists(entries: DataFrame) -> DataFrame:
     return entries.join(split, "key", "left_semi")
 
 
-def _all_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of members of a list that are in different components."""
-    other = entries.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"))
-    return (entries.withColumnRenamed("set_id", "u").join(other, "key")
-            .where("u > v and component != other").select("u", "v").distinct())
+def _list_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of a list's members in different components, where the shingle leads the shorter difference."""
+    longer = entries.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"),
+                            F.col("apart").alias("longer"))
+    return (entries.where("leading").withColumnRenamed("set_id", "u").join(longer, "key")
+            .where("(apart < longer or apart = longer and u < v) and component != other")
+            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -307,7 +320,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = staged(_verified(first, docs, width, percent), run_dir(spark, "links"))
     groups = staged(connected_components(links), run_dir(spark, "groups"))
     pairs, left = _remaining(stars, groups, docs, width, percent)
-    last = staged(pairs.unionByName(_all_pairs(left)).distinct(), run_dir(spark, "pairs"))
+    last = staged(pairs.unionByName(_list_pairs(left)).distinct(), run_dir(spark, "pairs"))
     if not last.isEmpty():
         links = links.unionByName(_verified(last, docs, width, percent))
         groups = staged(connected_components(links), run_dir(spark, "groups"))

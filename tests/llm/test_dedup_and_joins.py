@@ -40,6 +40,20 @@ def random_docs(seed, n=120):
     return [(i, text, "en", "s") for i, text in enumerate(texts)]
 
 
+def near_copies(seed, n=150, most_edits=5):
+    """Made-up variants of one text that share some of their edits, many of them just too different to link."""
+    rng = random.Random(seed)
+    words = [f"w{i}" for i in range(100)]
+    edits = [(rng.randrange(100), rng.choice(["new", "other", ""])) for _ in range(25)]
+    rows = []
+    for i in range(n):
+        changed = list(words)
+        for at, word in rng.sample(edits, rng.randint(2, most_edits)):
+            changed[at] = word
+        rows.append((i, " ".join(changed), "en", "s"))
+    return rows
+
+
 def test_exact_duplicates_keep_collisions_apart(make_docs):
     docs = make_docs([(1, "aa", "", ""), (2, "bb", "", ""), (3, "aa", "", ""), (4, None, "", ""), (5, "", "", "")])
     for content_hash in (None, F.length):
@@ -75,8 +89,8 @@ def test_lines_against_brute_force(make_docs, keep_first):
 
 
 def test_similarity_against_brute_force(make_docs):
-    for seed, width, percent in ((1, 3, 90), (2, 2, 80)):
-        rows = random_docs(seed)
+    for rows, width, percent in ((random_docs(1), 3, 90), (random_docs(2), 2, 80), (near_copies(3), 3, 90),
+                                 (near_copies(4, most_edits=8), 5, 80)):
         sets = []
         for _, text, *_ in rows:
             words = lower(text).split()
