@@ -214,8 +214,8 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
     common text lacks come first in that order, because few members share them.
 
     Returns the pairs with that member, and the lists of those that have one of
-    these shingles (``key``, ``set_id``, ``component``, ``apart`` for r, and
-    ``leading`` where the shingle is among the first d / 2 + 1).
+    these shingles (``key``, ``set_id``, ``component``, ``apart`` for r, ``half``
+    for d / 2, and ``at``, the shingle's place in the difference).
     """
     spark = docs.sparkSession
     component = groups.withColumnRenamed("component", "_component")
@@ -258,7 +258,7 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
     shared = described.select(F.col("u").alias("set_id"), "component", "v", "apart", "half",
                               F.posexplode("first").alias("at", "shingle"))
     return with_nearest, _split_lists(shared.select(F.xxhash64("v", "shingle").alias("key"), "set_id", "component",
-                                                    "apart", (F.col("at") <= F.col("half")).alias("leading")))
+                                                    "apart", "half", "at"))
 
 
 def _split_lists(entries: DataFrame) -> DataFrame:
@@ -269,11 +269,15 @@ def _split_lists(entries: DataFrame) -> DataFrame:
 
 
 def _list_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of a list's members in different components, where the shingle leads the shorter difference."""
+    """Pairs of a list's members in different components whose differences can share enough shingles.
+
+    If this is the first shingle they share, they share no more than either has from there on.
+    """
     longer = entries.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"),
-                            F.col("apart").alias("longer"))
-    return (entries.where("leading").withColumnRenamed("set_id", "u").join(longer, "key")
+                            F.col("apart").alias("longer"), F.col("at").alias("other_at"))
+    return (entries.where("at <= half").withColumnRenamed("set_id", "u").join(longer, "key")
             .where("(apart < longer or apart = longer and u < v) and component != other")
+            .where("2 * least(apart - at, longer - other_at) >= apart + longer - 2 * half - 1")
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
