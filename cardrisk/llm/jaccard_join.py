@@ -281,23 +281,9 @@ def _list_pairs(entries: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents linked by a Jaccard similarity of at least ``percent`` of their shingle sets.
-
-    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id reachable over links, its own included.
-
-    Equal sets are one node. In every list the members are first compared with
-    the most central of them. Where that leaves several components, the members
-    that could still be similar are compared. This misses no link between
-    components, and leaves out most pairs of a large group of near copies.
-
-    Null and empty texts have no shingles and link with nothing. Rows that share
-    an id are linked by it in the result only if their sets are similar. A null
-    id never names a component that has another id. Ids are compared as numbers.
-    """
+def _similar_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of every shingle set that is similar to another one."""
     spark = docs.sparkSession
-    members = staged(shingle_set_ids(docs, width), run_dir(spark, "shingle-sets"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -328,7 +314,28 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     if not last.isEmpty():
         links = links.unionByName(_verified(last, docs, width, percent))
         groups = staged(connected_components(links), run_dir(spark, "groups"))
+    return groups
+
 
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least ``percent`` of their shingle sets.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest id reachable over links, its own included.
+
+    Equal sets are one node. In every list the members are first compared with
+    the most central of them. Where that leaves several components, the members
+    that could still be similar are compared. This misses no link between
+    components, and leaves out most pairs of a large group of near copies.
+
+    Null and empty texts have no shingles and link with nothing. Rows that share
+    an id are linked by it in the result only if their sets are similar. A null
+    id never names a component that has another id. Ids are compared as numbers.
+    """
+    spark = docs.sparkSession
+    with w.small_batches(spark):
+        members = staged(shingle_set_ids(docs, width), run_dir(spark, "shingle-sets"))
+        groups = _similar_sets(docs, width, percent)
     linked = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     names = linked.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))

@@ -8,14 +8,19 @@ bounds the memory of a task whatever the size of its documents' batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at a time. A longer document makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
+#: Bytes of rows handed to a Python worker at a time where rows hold several texts.
+BATCH_BYTES = 8 << 20
+
 BYTES = np.arange(256)
 #: Bytes that are not ASCII white space.
 NOT_BLANK = ~(((BYTES >= 9) & (BYTES <= 13)) | (BYTES == 32))
@@ -65,6 +70,21 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[i
         start = stop
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Queries run inside hand rows to Python in batches of ``batch_bytes``, then the session's setting returns.
+
+    Spark's own limit lets a batch of texts take several times 64 MB in the executor and again in its worker.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(batch_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def split_words(column: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = True) -> Words:
     """Runs of ``word_bytes`` in the texts, A-Z lower-cased if ``lower``; a word never spans two documents."""
     texts = text_bytes(column)
