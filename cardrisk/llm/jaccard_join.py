@@ -67,6 +67,25 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _sums(shingles, np.repeat(np.arange(len(sizes)), sizes), len(sizes)).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of about two buckets a shingle: whether the bucket holds an odd number of them.
+
+    A shingle found in only one of two sets flips one bit, so sketches differ in
+    no more bits than the sets differ in shingles.
+    """
+    n_bits = max(64, 1 << int(2 * len(shingles)).bit_length())
+    bucket = (shingles & np.uint64(n_bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(bucket, minlength=n_bits) & 1, bitorder="little").tobytes()
+
+
+def sketch_distance(left: bytes, right: bytes) -> int:
+    """Bits in which two parity sketches differ, the longer one folded to the length of the other."""
+    a, b = sorted((np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def most_different(size, percent: int):
     """Most shingles found in only one of two similar sets, the smaller of which has ``size``."""
     return size * (100 - percent) // percent
@@ -146,15 +165,17 @@ def candidate_keys(texts: pa.Array, width: int, percent: int) -> pa.RecordBatch:
 
 
 def shingle_set_ids(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, the size of its shingle set and the set's id."""
-    @arrow_udf("n_shingles long, set_id long")
+    """``doc_id``, the size of its shingle set, the set's id and its parity sketch."""
+    @arrow_udf("n_shingles long, set_id long, sketch binary")
     def identify(texts: pa.Array) -> pa.Array:
-        parts = []
+        parts, sketches = [], []
         for _, part in w.slices(texts):
             shingles, bounds = shingle_sets(part, width)
             parts.append(np.stack([np.diff(bounds), set_ids(shingles, bounds)]))
+            sketches += [parity_sketch(shingles[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
         sizes, ids = np.concatenate(parts, axis=1) if parts else np.zeros((2, 0), np.int64)
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids)], names=["n_shingles", "set_id"])
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids), pa.array(sketches, pa.binary())],
+                                          names=["n_shingles", "set_id", "sketch"])
 
     return docs.select("doc_id", identify("text").alias("s")).select("doc_id", "s.*")
 
@@ -183,6 +204,20 @@ def _set_pairs(left: pa.Array, right: pa.Array, width: int) -> Iterator[tuple[np
             yield a[a_bounds[i]:a_bounds[i + 1]], b[b_bounds[i]:b_bounds[i + 1]]
 
 
+def _plausible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``u``, ``v``) of set ids whose sketches do not rule out that the sets are similar."""
+    @arrow_udf("long")
+    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([sketch_distance(x.as_py(), y.as_py()) for x, y in zip(left, right)], pa.int64())
+
+    sets = members.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    left, right = (sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
+                               F.col("sketch").alias(f"sketch_{side}")) for side in "uv")
+    return (pairs.join(left, "u").join(right, "v")
+            .where(distance("sketch_u", "sketch_v") * (100 + percent)
+                   <= (F.col("size_u") + F.col("size_v")) * (100 - percent)).select("u", "v"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``u``, ``v``) of set ids whose sets are similar, by comparing the sets themselves."""
     @arrow_udf("boolean")
@@ -281,7 +316,7 @@ def _list_pairs(entries: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
-def _similar_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _similar_sets(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of every shingle set that is similar to another one."""
     spark = docs.sparkSession
 
@@ -306,11 +341,11 @@ def _similar_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                .agg(F.max(F.struct("count", "set_id"))["set_id"].alias("v")))
     stars = staged(entries.join(central, "key").select(F.col("set_id").alias("u"), "v").where("u != v").distinct(),
                    run_dir(spark, "stars"))
-    first = staged(stars.unionByName(pairs).distinct(), run_dir(spark, "pairs"))
+    first = staged(_plausible(stars.unionByName(pairs).distinct(), members, percent), run_dir(spark, "pairs"))
     links = staged(_verified(first, docs, width, percent), run_dir(spark, "links"))
     groups = staged(connected_components(links), run_dir(spark, "groups"))
     pairs, left = _remaining(stars, groups, docs, width, percent)
-    last = staged(pairs.unionByName(_list_pairs(left)).distinct(), run_dir(spark, "pairs"))
+    last = staged(_plausible(pairs.unionByName(_list_pairs(left)).distinct(), members, percent), run_dir(spark, "pairs"))
     if not last.isEmpty():
         links = links.unionByName(_verified(last, docs, width, percent))
         groups = staged(connected_components(links), run_dir(spark, "groups"))
@@ -335,7 +370,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     with w.small_batches(spark):
         members = staged(shingle_set_ids(docs, width), run_dir(spark, "shingle-sets"))
-        groups = _similar_sets(docs, width, percent)
+        groups = _similar_sets(docs, members, width, percent)
     linked = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     names = linked.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))

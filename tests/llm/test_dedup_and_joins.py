@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.decontamination import build_index, contamination, find_phrases
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.jaccard_join import similar_documents
+from cardrisk.llm.jaccard_join import parity_sketch, similar_documents, sketch_distance
 from cardrisk.llm.line_dedup import drop_lines, keep_bitmaps
 
 
@@ -107,6 +108,15 @@ def test_similarity_against_brute_force(make_docs):
             i: (len(sets[i]), group[i]) for i in range(len(rows))}
 
 
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 5, 40, 300, 3000):
+        x = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for kept in (0, size // 2, len(x)):
+            y = np.union1d(x[:kept], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64))
+            assert sketch_distance(parity_sketch(x), parity_sketch(y)) <= len(np.setxor1d(x, y))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     links = links.unionByName(spark.sql("select 100L u, 105L v"))
