@@ -17,8 +17,6 @@ from cardrisk.session import run_dir, staged
 START, END = -1, -2
 #: Counts up to this one are discounted by Good-Turing.
 DISCOUNTED = 5
-#: Bigrams seen less often are left to the backoff, which keeps the tables small.
-LEAST_COUNT = 2
 
 
 def _chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +96,7 @@ def good_turing(counts_of_counts: dict[int, int]) -> dict[int, float]:
 def fit_katz(docs: DataFrame) -> KatzModel:
     """Count all of ``docs`` and store the model's tables in the shared folder.
 
-    After a word v, a pair seen often enough has probability d(c) * c / c(v).
+    After a word v, a pair seen c times has probability d(c) * c / c(v).
     What is left goes to all other words in proportion to their own probability,
     so for every v the probabilities sum to exactly one.
     """
@@ -113,7 +111,7 @@ def fit_katz(docs: DataFrame) -> KatzModel:
     for r, kept in kept_share.items():
         share = F.when(F.col("n") == r, kept).otherwise(share)
 
-    seen = (pairs.where(F.col("n") >= LEAST_COUNT).join(words, "word")
+    seen = (pairs.join(words, "word")
             .select("before", "word", "n", (share * F.col("n")).alias("mass"),
                     model.unigram(F.col("count")).alias("unigram")))
     totals = pairs.groupBy("before").agg(F.sum("n").alias("total"))

@@ -96,6 +96,14 @@ def test_katz_probabilities_sum_to_one(make_docs):
     assert {r["doc_id"]: r["n_tokens"] for r in scores} == {1: len("ababacAb") + 1, 2: len(words) + 1, 3: 1}
 
 
+def test_katz_keeps_pairs_seen_once(make_docs):
+    docs = make_docs([(1, "a b a b a c", "", ""), (2, "a b c d", "", "")])
+    model = katz.fit_katz(docs)
+    counts = {(r["before"], r["word"]): r["n"] for r in katz.count_bigrams(docs).collect()}
+    assert 1 in counts.values()
+    assert {(r["before"], r["word"]) for r in model.bigrams.collect()} == set(counts)
+
+
 def test_token_counts_against_every_division():
     vocabulary = {"a": -1.0, "b": -2.5, "ab": -2.0, "ba": -1.7, "aba": -3.3, "bb": -3.9}
     counter = token_counts.TokenCounter(vocabulary)
