@@ -25,6 +25,8 @@ from cardrisk.session import run_dir, staged
 
 #: Ratio of the largest to the smallest set size served by one family of inverted lists.
 CLASS_RATIO = 1.35
+#: How often a set with many empty parts is dealt into parts anew.
+DEALINGS = 6
 
 WHOLE, SUBSET, PART = 0, 1, 2
 
@@ -121,24 +123,31 @@ def _part_keys(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, siz
                percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For heavy sets: a key for each part of the set, dealt as ``size_class`` has it.
 
-    Sets of one class that are similar differ in at most ``d`` shingles, so with
-    ``d + 2`` parts they agree on two. One of these has shingles, unless both
-    sets have two empty parts; such sets get a key for that as well.
+    Sets of one class that are similar differ in at most ``different`` shingles,
+    so they agree on all other parts. One of these has shingles, unless both sets
+    have at least that many empty parts. Such sets are few, and are dealt again in
+    another way. Those that stay so every time get a key they all share.
     """
     limit = np.ceil(CLASS_RATIO ** (size_class + 1)).astype(np.int64)
-    n_parts = limit * (100 - percent) // percent + 2
-    first_part = np.concatenate([[0], np.cumsum(n_parts)])
-    sizes = np.diff(bounds)[chosen]
-    owner = np.repeat(np.arange(len(chosen)), sizes)
-    at = bounds[chosen][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    values = shingles[at]
-    part = first_part[owner] + (w.mixed(values) % n_parts[owner].astype(np.uint64)).astype(np.int64)
-    filled = np.bincount(part, minlength=first_part[-1]) > 0
-    of = np.repeat(np.arange(len(chosen)), n_parts)
-    keys = w.mixed(_sums(values, part, first_part[-1]) + size_class[of].astype(np.uint64))
-    sparse = np.flatnonzero(np.bincount(of[~filled], minlength=len(chosen)) >= 2)
-    return (np.concatenate([keys[filled], w.mixed(size_class[sparse].astype(np.uint64))]),
-            chosen[np.concatenate([of[filled], sparse])])
+    different = 2 * limit * (100 - percent) // (100 + percent)
+    n_parts = different + (different + 4) // 5 + 2
+    found = []
+    for dealing in range(DEALINGS):
+        first_part = np.concatenate([[0], np.cumsum(n_parts)])
+        sizes = np.diff(bounds)[chosen]
+        owner = np.repeat(np.arange(len(chosen)), sizes)
+        at = bounds[chosen][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        values = w.mixed(shingles[at] + np.uint64(dealing))
+        part = first_part[owner] + (values % n_parts[owner].astype(np.uint64)).astype(np.int64)
+        filled = np.bincount(part, minlength=first_part[-1]) > 0
+        of = np.repeat(np.arange(len(chosen)), n_parts)
+        keys = w.mixed(_sums(values, part, first_part[-1]) + size_class[of].astype(np.uint64))
+        found.append((keys[filled], chosen[of[filled]]))
+        sparse = np.bincount(of[~filled], minlength=len(chosen)) >= n_parts - different
+        chosen, size_class, different, n_parts = (x[sparse] for x in (chosen, size_class, different, n_parts))
+    found.append((w.mixed(size_class.astype(np.uint64)), chosen))
+    keys, owners = (np.concatenate(x) for x in zip(*found))
+    return keys, owners
 
 
 def candidate_keys(texts: pa.Array, width: int, percent: int) -> pa.RecordBatch:

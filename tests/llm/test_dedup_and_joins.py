@@ -6,13 +6,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.decontamination import build_index, contamination, find_phrases
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.jaccard_join import parity_sketch, similar_documents, sketch_distance
+from cardrisk.llm.jaccard_join import candidate_keys, parity_sketch, similar_documents, sketch_distance
 from cardrisk.llm.line_dedup import drop_lines, keep_bitmaps
 
 
@@ -108,6 +109,14 @@ def test_similarity_against_brute_force(make_docs):
             i: (len(sets[i]), group[i]) for i in range(len(rows))}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_texts_share_no_list(percent):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(rng.choice([15, 40, 120, 400]))) for _ in range(600)]
+    lists = Counter(candidate_keys(pa.array(texts), 5, percent)["key"].to_pylist())
+    assert max(lists.values()) <= 3
+
+
 def test_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(3)
     for size in (0, 1, 5, 40, 300, 3000):
