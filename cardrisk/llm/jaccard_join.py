@@ -162,9 +162,11 @@ def candidate_keys(texts: pa.Array, width: int, percent: int) -> pa.RecordBatch:
     heavy = rows[sizes * 100 >= boundary * percent]
     heavy_sizes = np.diff(bounds)[heavy]
     own = np.floor(np.log(np.maximum(heavy_sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
-    # A similar, larger set may be in the next class; sets near the end of theirs are listed there too.
+    # A similar, larger set may be in a later class; each set is listed in all it can reach.
     reach = np.floor(np.log(np.maximum(heavy_sizes * 100 / percent, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
-    for chosen, size_class in ((heavy, own), (heavy[reach > own], reach[reach > own])):
+    for further in range(int((reach - own).max(initial=0)) + 1):
+        reached = own + further <= reach
+        chosen, size_class = heavy[reached], own[reached] + further
         keys, owners = _part_keys(shingles, bounds, chosen, size_class, percent)
         found.append((keys, owners, np.full(len(keys), PART, np.int8)))
     keys, owners, kinds = (np.concatenate(x) for x in zip(*found))

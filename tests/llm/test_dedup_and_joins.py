@@ -56,6 +56,16 @@ def near_copies(seed, n=150, most_edits=5):
     return rows
 
 
+def prefixes():
+    """Made-up texts in pairs, each one the beginning of the other and 71 to 75% as long."""
+    rows = []
+    for i in range(40):
+        words = [f"t{i}w{j}" for j in range(100 + 5 * i)]
+        rows += [(2 * i, " ".join(words), "en", "s"),
+                 (2 * i + 1, " ".join(words[:len(words) * (71 + i % 5) // 100 + 1]), "en", "s")]
+    return rows
+
+
 def test_exact_duplicates_keep_collisions_apart(make_docs):
     docs = make_docs([(1, "aa", "", ""), (2, "bb", "", ""), (3, "aa", "", ""), (4, None, "", ""), (5, "", "", "")])
     for content_hash in (None, F.length):
@@ -92,7 +102,8 @@ def test_lines_against_brute_force(make_docs, keep_first):
 
 def test_similarity_against_brute_force(make_docs):
     for rows, width, percent in ((random_docs(1), 3, 90), (random_docs(2), 2, 80), (near_copies(3), 3, 90),
-                                 (near_copies(4, most_edits=8), 5, 80)):
+                                 (near_copies(4, most_edits=8), 5, 80), (random_docs(5), 2, 60),
+                                 (prefixes(), 1, 70)):
         sets = []
         for _, text, *_ in rows:
             words = lower(text).split()
