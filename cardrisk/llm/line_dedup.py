@@ -70,7 +70,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     key = Window.partitionBy("h1", "h2")
     in_document = Window.partitionBy("h1", "h2", "doc_id", "_copy").orderBy("position")
     ordered = key.orderBy("doc_id", "_copy", "position")
-    settled = (runs.withColumn("nth", F.row_number().over(ordered))
+    # Rows alike in id and text share their decisions, so both have the first occurrence.
+    settled = (runs.withColumn("nth", F.rank().over(ordered))
                .withColumn("nth_here", F.row_number().over(in_document))
                .withColumn("n_documents", F.sum(F.when(F.col("nth_here") == 1, 1)).over(key))
                .select("doc_id", "_copy", "position", "n_documents", (F.col("nth") == 1).alias("is_first")))

@@ -69,11 +69,12 @@ def _boundary(sized: DataFrame, wanted: DataFrame, step: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                most_copies: int = 2, seed: int = 17) -> DataFrame:
+                most_copies: int = 2, seed: int = 17, keys: Sequence[str] = ()) -> DataFrame:
     """How often each document is used so that sources reach their target sizes.
 
     Returns one row per row of ``docs``: ``doc_id``, ``size`` in words,
-    ``source_size``, ``target`` of its source, ``taken`` words and ``copies``.
+    ``source_size``, ``target`` of its source, ``taken`` words and ``copies``,
+    and the columns of ``docs`` named in ``keys``.
 
     A source gives every document ``floor(target / source_size)`` times, and the
     rest by a threshold on a hash of the document. A histogram of words by
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Rows alike in id and text draw alike. Null is a source of its own.
     """
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")),
+                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), *keys),
                    run_dir(docs.sparkSession, "mix-sizes"))
     targets = staged(source_targets(sized, weights, share, most_copies)
                      .withColumn("whole", F.when(F.col("source_size") > 0,
@@ -110,4 +111,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     copies = (F.col("whole") + F.when(once_more, 1).otherwise(0)).cast("int")
     return (sized.join(thresholds, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
-                    copies.alias("copies")))
+                    copies.alias("copies"), *keys))

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,30 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
         assert job(no_docs).count() == 0
 
 
+def test_pipeline_stages_with_null_and_repeated_ids(spark, make_docs, tmp_path):
+    def text(name, n=60):
+        return " ".join(f"{name}{i}" for i in range(n))
+    # Made up for the test: copies without an id, rows that share one, and a benchmark item in a text without an id.
+    rows = [(None, text("a")), (None, text("a")), (1, text("b")), (1, text("b")), (1, text("b")), (2, text("c")),
+            (2, text("d")), (None, text("e")), (3, text("a")), (4, None), (None, "")]
+    docs = make_docs([(i, t, "en", "s") for i, t in rows])
+    spark.createDataFrame([(1, text("e", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def found(df):
+        return Counter((r["doc_id"], r["text"]) for r in df.collect())
+    assert found(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))) == Counter(
+        [(3, text("a")), (1, text("b")), (2, text("c")), (2, text("d")), (None, text("e")), (4, None), (None, "")])
+    assert found(corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))) == Counter(
+        row for row in rows if row != (None, text("e")))
+    uses = Counter()
+    for r in mixing.mix_sources(docs.withColumn("of", F.col("text")), keys=["of"]).collect():
+        uses[r["doc_id"], r["of"]] += r["copies"]
+    assert found(corpus_pipeline.mix_sources(spark, docs, str(tmp_path))) == +uses
+    often = make_docs([(i, "same line\nown %d" % i, "", "") for i in (1, 1, *range(2, 12))])
+    kept = found(corpus_pipeline.drop_boilerplate_lines(spark, often, str(tmp_path)))
+    assert kept == Counter({(1, "same line\nown 1"): 2} | {(i, f"own {i}"): 1 for i in range(2, 12)})
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_pipeline_keeps_most_documents(spark, data_dir, table):
     folder = os.path.join(data_dir, table)
