@@ -156,6 +156,16 @@ def test_pipeline_stages_with_null_and_repeated_ids(spark, make_docs, tmp_path):
     assert kept == Counter({(1, "same line\nown 1"): 2} | {(i, f"own {i}"): 1 for i in range(2, 12)})
 
 
+def test_long_passage_stays_in_one_of_different_documents(spark, make_docs):
+    def text(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+    passage, own = text("shared", 60), [text(f"own{i}x", 90) for i in range(3)]
+    docs = make_docs([(i, f"{line}\nshort line\n{passage}", "", "") for i, line in enumerate(own)]
+                     + [(7, f"{own[0]} changed\nshort line\n{passage}", "", "")])
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert found == {0: f"{own[0]}\nshort line\n{passage}", 1: f"{own[1]}\nshort line", 2: f"{own[2]}\nshort line"}
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_pipeline_keeps_most_documents(spark, data_dir, table):
     folder = os.path.join(data_dir, table)
