@@ -105,6 +105,41 @@ def test_katz_keeps_pairs_seen_once(make_docs):
     assert {(r["before"], r["word"]) for r in model.bigrams.collect()} == set(counts)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_katz_against_plain_recursion(make_docs, order):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcde", [9, 5, 3, 1, 1], k=rng.randint(0, 25))) for _ in range(40)]
+    counts = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        chain = ["<", *text.split(), ">"]
+        for n in range(1, order + 1):
+            counts[n].update(tuple(chain[i - n + 1:i + 1]) for i in range(max(1, n - 1), len(chain)))
+    shares = [katz.good_turing(Counter(c.values())) for c in counts]
+    n_tokens, n_types = sum(counts[1].values()), len(counts[1])
+
+    def probability(context, word):
+        if not context:
+            return (counts[1][word,] + 0.5) / (n_tokens + 0.5 * (n_types + 1))
+        n = len(context) + 1
+        seen = {gram[-1]: c for gram, c in counts[n].items() if gram[:-1] == context}
+        if not seen:
+            return probability(context[1:], word)
+        mass = {x: c * shares[n].get(c, 1) for x, c in seen.items()}
+        total = sum(seen.values()) + (sum(mass.values()) >= sum(seen.values()))
+        if word in seen:
+            return mass[word] / total
+        left = 1 - sum(probability(context[1:], x) for x in seen)
+        return (1 - sum(mass.values()) / total) / left * probability(context[1:], word)
+    model = katz.fit_katz(make_docs([(i, text, "", "") for i, text in enumerate(texts)]), order)
+    asked = [*texts[:5], "e d e d a b new a b c", "new", ""]
+    found = katz.score_texts(make_docs([(i, text, "", "") for i, text in enumerate(asked)]), model).collect()
+    for row in found:
+        chain = ["<", *asked[row["doc_id"]].split(), ">"]
+        expected = sum(math.log10(probability(tuple(chain[max(0, i - order + 1):i]), chain[i]))
+                       for i in range(1, len(chain)))
+        assert math.isclose(row["score"], expected, rel_tol=1e-9)
+
+
 def test_token_counts_against_every_division():
     vocabulary = {"a": -1.0, "b": -2.5, "ab": -2.0, "ba": -1.7, "aba": -3.3, "bb": -3.9}
     counter = token_counts.TokenCounter(vocabulary)
