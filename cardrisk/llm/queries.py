@@ -1,6 +1,7 @@
-"""Corpus jobs over a tables folder with ``documents``, ``labels`` and ``benchmark``.
+"""Corpus jobs over a tables folder with ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each takes ``(spark, tables_dir)`` and returns one row per document.
+Each takes ``(spark, tables_dir)``. Those over ``documents`` return one row per
+document, except the search, which returns the best documents of each item.
 """
 
 from __future__ import annotations
@@ -10,10 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import (decontamination, exact_dedup, jaccard_join, katz, language_id, line_dedup, mixing,
-                          quality, token_counts, toxicity)
+from cardrisk.llm import (decontamination, exact_dedup, hard_negatives, jaccard_join, katz, language_id,
+                          lexical_search, line_dedup, mixing, quality, token_counts, toxicity, url_filter)
+from cardrisk.llm.url_filter import Rule
 from cardrisk.sources.tables import read_table
 
+#: Sites whose pages are kept or left out whatever they look like; the longest rule that fits decides.
+SITE_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
+
 
 def _fold(folds: int) -> Column:
     """The fold of a document, from its id."""
@@ -93,3 +99,30 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose three-word shingles overlap by 90% or more."""
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def search_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by the words they share."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                         read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address, with the site rules first."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "chance")
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find rows of another label that score 30% to 90% of each positive, for every hundredth vector as anchor.
+
+    Vectors become whole numbers of 1/256. The label of every seventh row moves
+    on by one first. Rows with missing or infinite components take no part.
+    """
+    rows = read_table(spark, tables_dir, "embeddings").where(~F.exists(
+        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    vectors = rows.select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10, lowest=30,
+                                         highest=90)
