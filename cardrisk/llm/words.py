@@ -1,7 +1,7 @@
 """Word splitting over whole Arrow columns, for operators that run inside Arrow batches.
 
 Words are found on the UTF-8 bytes with NumPy, many documents at a time, so no
-Python object is made per word. Work goes in slices of a few megabytes, which
+Python object is made per word. Work goes in slices of a quarter megabyte, which
 bounds the memory of a task whatever the size of its documents' batch.
 """
 
@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-#: Bytes of text handled at a time. A longer document makes a slice of its own.
-SLICE_BYTES = 2 << 20
+#: Bytes of text handled at a time, which takes some 40 times as much memory. A longer document makes a slice of its own.
+SLICE_BYTES = 256 << 10
 
 #: Bytes of rows handed to a Python worker at a time where rows hold several texts.
 BATCH_BYTES = 8 << 20
