@@ -25,6 +25,10 @@ from cardrisk.session import run_dir, staged
 
 #: Ratio of the largest to the smallest set size served by one family of inverted lists.
 CLASS_RATIO = 1.35
+#: How often a row of an inverted list is shuffled until its set is compared.
+LIST_COST = 3
+#: Sets with more than this share of all rows are looked up through one row only.
+COMMON_SHARE = 1e-4
 #: How often a set with many empty parts is dealt into parts anew.
 DEALINGS = 6
 
@@ -93,19 +97,37 @@ def most_different(size, percent: int):
     return size * (100 - percent) // percent
 
 
-def light_below(percent: int) -> int:
-    """The set size from which inverted lists cost less than enumerating subsets.
+def _deal(size_class: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Most shingles in which similar sets of a class differ, and the number of parts its sets are dealt into."""
+    limit = np.ceil(CLASS_RATIO ** (size_class + 1)).astype(np.int64)
+    different = 2 * limit * (100 - percent) // (100 + percent)
+    return different, different + (different + 4) // 5 + 2
+
+
+def _classes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A set's own size class and the last one that a similar, larger set can be in."""
+    return tuple(np.floor(np.log(np.maximum(x, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+                 for x in (sizes, sizes * 100 / percent))
+
 
-    Enumerating looks up every subset that a similar set can equal. Lists look up
-    one entry per part, and read two whole sets to check what they find.
+def light_below(sizes: np.ndarray, counts: np.ndarray, percent: int) -> int:
+    """The set size from which inverted lists cost less than enumerating subsets, for ``counts`` sets of each size.
+
+    The cost is the number of rows shuffled: one for each subset, and
+    ``LIST_COST`` for each part of a set in each class it is listed in. Sets just
+    below the boundary pay both, as they can be similar to larger ones. Only sets
+    that may lack one shingle at most are enumerated. Where similar sets are equal,
+    no set needs a list.
     """
-    size = 1
-    while True:
-        different = most_different(size, percent)
-        subsets = sum(comb(size, k) for k in range(different + 1))
-        if different > 1 or subsets > different + 2 + 2 * size:
-            return size
-        size += 1
+    own, reach = _classes(sizes, percent)
+    listed = LIST_COST * sum(np.where(own + step <= reach, np.minimum(_deal(own + step, percent)[1], sizes), 0)
+                             for step in range(int((reach - own).max(initial=0)) + 1))
+    possible = [b for b in range(1, 200) if most_different(b - 1, percent) <= 1 and most_different(b, percent) > 0]
+    if not possible:
+        return int(sizes.max(initial=0)) + 1
+    costs = [(counts * ((sizes + 1) * ((sizes < b) & (most_different(sizes, percent) > 0))
+                        + listed * (sizes * 100 >= b * percent))).sum() for b in possible]
+    return possible[int(np.argmin(costs))]
 
 
 def _subset_keys(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> Iterator[tuple]:
@@ -128,9 +150,7 @@ def _part_keys(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, siz
     have at least that many empty parts. Such sets are few, and are dealt again in
     another way. Those that stay so every time get a key they all share.
     """
-    limit = np.ceil(CLASS_RATIO ** (size_class + 1)).astype(np.int64)
-    different = 2 * limit * (100 - percent) // (100 + percent)
-    n_parts = different + (different + 4) // 5 + 2
+    different, n_parts = _deal(size_class, percent)
     found = []
     for dealing in range(DEALINGS):
         first_part = np.concatenate([[0], np.cumsum(n_parts)])
@@ -150,28 +170,30 @@ def _part_keys(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, siz
     return keys, owners
 
 
-def candidate_keys(texts: pa.Array, width: int, percent: int) -> pa.RecordBatch:
-    """Keys under which the sets of a slice of documents can meet similar sets; equal sets count once."""
+def candidate_keys(texts: pa.Array, width: int, percent: int, boundary: int, left_out=None) -> pa.RecordBatch:
+    """Keys under which the sets of a slice of documents can meet similar sets; equal sets count once.
+
+    Sets smaller than ``boundary`` are enumerated. ``left_out`` tells from the set
+    ids which rows to pass over.
+    """
     shingles, bounds = shingle_sets(texts, width)
-    ids, rows = np.unique(set_ids(shingles, bounds), return_index=True)
+    ids = set_ids(shingles, bounds)
+    of = np.flatnonzero(~left_out(ids)) if left_out else np.arange(len(ids))
+    rows = of[np.unique(ids[of], return_index=True)[1]]
     sizes = np.diff(bounds)[rows]
-    boundary = light_below(percent)
     # The smallest sets are similar to equal sets only.
     light = rows[(sizes < boundary) & (most_different(sizes, percent) > 0)]
     found = list(_subset_keys(shingles, bounds, light))
     heavy = rows[sizes * 100 >= boundary * percent]
-    heavy_sizes = np.diff(bounds)[heavy]
-    own = np.floor(np.log(np.maximum(heavy_sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
     # A similar, larger set may be in a later class; each set is listed in all it can reach.
-    reach = np.floor(np.log(np.maximum(heavy_sizes * 100 / percent, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+    own, reach = _classes(np.diff(bounds)[heavy], percent)
     for further in range(int((reach - own).max(initial=0)) + 1):
         reached = own + further <= reach
         chosen, size_class = heavy[reached], own[reached] + further
         keys, owners = _part_keys(shingles, bounds, chosen, size_class, percent)
         found.append((keys, owners, np.full(len(keys), PART, np.int8)))
     keys, owners, kinds = (np.concatenate(x) for x in zip(*found))
-    of_row = set_ids(shingles, bounds)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(of_row[owners]), pa.array(kinds)],
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[owners]), pa.array(kinds)],
                                       names=["key", "set_id", "kind"])
 
 
@@ -330,15 +352,31 @@ def _list_pairs(entries: DataFrame) -> DataFrame:
 def _similar_sets(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of every shingle set that is similar to another one."""
     spark = docs.sparkSession
+    sets = staged(members.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.count("*").alias("rows"),
+                                                F.min(F.col("doc_id").cast("long")).alias("first_id")), run_dir(spark, "sets"))
+    by_size = sets.where("size > 0").groupBy("size").count().toArrow()
+    boundary = light_below(by_size.column("size").to_numpy(), by_size.column("count").to_numpy(), percent)
+    # A text copied everywhere would enter its lists once for every slice. One row stands for all its copies.
+    n_rows = sets.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    common = sets.where(F.col("first_id").isNotNull() & (F.col("rows") > max(COMMON_SHARE * n_rows, 10))).toArrow()
+    order = np.argsort(common.column("set_id").to_numpy())
+    common_ids, first_ids = (common.column(name).to_numpy()[order] for name in ("set_id", "first_id"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in w.slices(batch.column("text")):
-                yield candidate_keys(part, width, percent)
+            doc_ids = batch.column("doc_id").fill_null(0).to_numpy()
+            for start, part in w.slices(batch.column("text")):
+                def is_copy(ids: np.ndarray) -> np.ndarray:
+                    if not len(common_ids):
+                        return np.zeros(len(ids), bool)
+                    at = np.minimum(np.searchsorted(common_ids, ids), len(common_ids) - 1)
+                    return (common_ids[at] == ids) & (first_ids[at] != doc_ids[start:start + len(ids)])
+                yield candidate_keys(part, width, percent, boundary, is_copy)
 
     in_list = Window.partitionBy("key").orderBy("kind", "set_id")
     whole_list = in_list.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lists = (docs.select("text").mapInArrow(keys, "key long, set_id long, kind byte")
+    lists = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+             .mapInArrow(keys, "key long, set_id long, kind byte")
              .withColumn("hub", F.first("set_id").over(whole_list))
              .withColumn("hub_kind", F.first("kind").over(whole_list))
              .where("set_id != hub and hub_kind != 1"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.decontamination import build_index, contamination, find_phrases
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.jaccard_join import candidate_keys, parity_sketch, similar_documents, sketch_distance
+from cardrisk.llm.jaccard_join import (candidate_keys, light_below, most_different, parity_sketch, similar_documents,
+                                        sketch_distance)
 from cardrisk.llm.line_dedup import drop_lines, keep_bitmaps
 
 
@@ -66,6 +67,24 @@ def prefixes():
     return rows
 
 
+def with_copies(rows):
+    """The rows in another order, a few of them with many copies, as texts found all over a corpus."""
+    copied = [text for _, text, *_ in rows[:4] for _ in range(25)]
+    texts = [text for _, text, *_ in rows] + copied
+    random.Random(9).shuffle(texts)
+    return [(i, text, "en", "s") for i, text in enumerate(texts)]
+
+
+def test_the_boundary_follows_the_cost():
+    few, many = np.array([12, 300]), np.array([1, 1000])
+    for percent in (80, 90):
+        # Where almost all sets are just above a boundary, a lower one would only make them pay twice.
+        found = [light_below(sizes, many, percent) for sizes in (few, few[::-1])]
+        assert all(most_different(b - 1, percent) <= 1 < b for b in found)
+    assert light_below(np.array([17]), np.array([5]), 90) != light_below(np.array([9]), np.array([5]), 90)
+    assert light_below(np.array([17]), np.array([5]), 100) == 18
+
+
 def test_exact_duplicates_keep_collisions_apart(make_docs):
     docs = make_docs([(1, "aa", "", ""), (2, "bb", "", ""), (3, "aa", "", ""), (4, None, "", ""), (5, "", "", "")])
     for content_hash in (None, F.length):
@@ -103,7 +122,8 @@ def test_lines_against_brute_force(make_docs, keep_first):
 def test_similarity_against_brute_force(make_docs):
     for rows, width, percent in ((random_docs(1), 3, 90), (random_docs(2), 2, 80), (near_copies(3), 3, 90),
                                  (near_copies(4, most_edits=8), 5, 80), (random_docs(5), 2, 60),
-                                 (prefixes(), 1, 70)):
+                                 (prefixes(), 1, 70), (with_copies(near_copies(6)), 3, 90),
+                                 (with_copies(random_docs(7)), 1, 100)):
         sets = []
         for _, text, *_ in rows:
             words = lower(text).split()
@@ -120,11 +140,11 @@ def test_similarity_against_brute_force(make_docs):
             i: (len(sets[i]), group[i]) for i in range(len(rows))}
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_unrelated_texts_share_no_list(percent):
+@pytest.mark.parametrize("percent, boundary", [(80, 8), (90, 18)])
+def test_unrelated_texts_share_no_list(percent, boundary):
     rng = random.Random(6)
     texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(rng.choice([15, 40, 120, 400]))) for _ in range(600)]
-    lists = Counter(candidate_keys(pa.array(texts), 5, percent)["key"].to_pylist())
+    lists = Counter(candidate_keys(pa.array(texts), 5, percent, boundary)["key"].to_pylist())
     assert max(lists.values()) <= 3
 
 
