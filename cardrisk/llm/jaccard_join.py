@@ -29,6 +29,8 @@ CLASS_RATIO = 1.35
 LIST_COST = 3
 #: Sets with more than this share of all rows are looked up through one row only.
 COMMON_SHARE = 1e-4
+#: Set ids, of 8 bytes each, that are broadcast at most.
+BROADCAST_SETS = 2_000_000
 #: How often a set with many empty parts is dealt into parts anew.
 DEALINGS = 6
 
@@ -220,7 +222,11 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         parts = [set_ids(*shingle_sets(part, width)) for _, part in w.slices(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
 
-    needed = pairs.select(F.col("u").alias("set_id")).unionByName(pairs.select(F.col("v").alias("set_id"))).distinct()
+    needed = staged(pairs.select(F.col("u").alias("set_id")).unionByName(pairs.select(F.col("v").alias("set_id")))
+                    .distinct(), run_dir(docs.sparkSession, "needed-sets"))
+    # Up to this number, the texts that are not needed stay where they are instead of being shuffled.
+    if needed.count() <= BROADCAST_SETS:
+        needed = F.broadcast(needed)
     texts = staged(docs.select("text", identify("text").alias("set_id")).join(needed, "set_id", "left_semi")
                    .groupBy("set_id").agg(F.min("text").alias("text")), run_dir(docs.sparkSession, "set-texts"))
     left = texts.select(F.col("set_id").alias("u"), F.col("text").alias("text_u"))
