@@ -144,6 +144,12 @@ def event_time(text: Column) -> Column:
     return F.when(ok, parsed)
 
 
+def local_micros(time: Column) -> Column:
+    """Microseconds from 1970 to a local time without zone, whatever the session time zone."""
+    whole = F.unix_date(F.to_date(time)).cast("long") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60
+    return (whole * 1_000_000 + F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 #: Layout of the local event-time text inside a message.
 EVENT_STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 

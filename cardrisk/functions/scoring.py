@@ -74,6 +74,11 @@ def money(amount: Column) -> Column:
     return amount.cast("decimal(18,2)")
 
 
+def cents(amount: Column) -> Column:
+    """An amount as exact cents; null where it is not finite or has no exact place."""
+    return F.when(is_finite(amount), amount.try_cast("decimal(28,2)"))
+
+
 def money_sum(amount: Column) -> Column:
     """Exact sum of amounts in cents; 0 when there is nothing to add."""
     return F.coalesce(F.sum(amount.cast("decimal(28,2)")), F.lit(0).cast("decimal(38,2)")).cast("decimal(18,2)")

@@ -193,3 +193,60 @@ def log_loss(df: DataFrame, score: str = "p", label: str = "label",
     p = F.least(F.greatest(F.col(score), F.lit(eps)), F.lit(1 - eps))
     term = -(F.col(label) * F.log(p) + (F.lit(1) - F.col(label)) * F.log(F.lit(1) - p))
     return df.groupBy(*groups).agg(F.avg(term).alias("log_loss"))
+
+
+def distribution_drift(left: DataFrame, right: DataFrame, columns: Sequence[str],
+                       names: tuple[str, str] = ("left", "right")) -> DataFrame:
+    """How often each value of ``columns`` occurs on two sides, and the distance between the two distributions.
+
+    One row per column (``input``) and value, as text, null being a value:
+    ``<name>_count`` and ``<name>_share`` for either side, and ``drift``, half the
+    sum of the absolute differences between the shares of the input's values: 0
+    for equal distributions, 1 for disjoint ones, null if a side has no rows.
+    """
+    def counted(rows: DataFrame, side: int) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(name).alias("input"), F.col(name).cast("string").alias("value"))
+                            for name in columns])
+        counts = rows.select(F.inline(entries)).groupBy("input", "value").count()
+        return counts.select("input", "value", *[(F.col("count") if i == side else F.lit(0).cast("long")).alias(name)
+                                                 for i, name in enumerate(names)])
+
+    counts = materialized(counted(left, 0).unionByName(counted(right, 1)).groupBy("input", "value")
+                          .agg(*[F.sum(name).alias(name) for name in names]))
+    # Every row of a side has one value of each input, so any input's counts add up to the rows.
+    sizes = counts.groupBy("input").agg(*[F.sum(name).alias(f"_{name}") for name in names])
+    shares = counts.join(F.broadcast(sizes), "input").select(
+        "input", "value", *[F.col(name).alias(f"{name}_count") for name in names],
+        *[F.try_divide(name, f"_{name}").alias(f"{name}_share") for name in names])
+    apart = F.abs(F.col(f"{names[0]}_share") - F.col(f"{names[1]}_share"))
+    return shares.join(F.broadcast(shares.groupBy("input").agg((F.sum(apart) / 2).alias("drift"))), "input")
+
+
+def threshold_for_precision(df: DataFrame, target: float, score: str = "p", label: str = "label",
+                            default: float = 0.5) -> DataFrame:
+    """The lowest threshold whose precision is at least ``target``, with the recall it keeps; one row.
+
+    Rows with a score above the threshold are flagged, so equal scores are flagged
+    together. Candidates are 0 and every score that occurs. ``threshold``,
+    ``flagged``, ``precision`` and ``recall`` are null if no candidate that flags
+    a row reaches the target; ``default_precision`` and ``default_recall`` hold at
+    the threshold ``default``.
+    """
+    nothing = df.sparkSession.createDataFrame([(0.0, None)], f"{score} double, {label} int")
+    counts = materialized(score_counts(df.select(score, label).unionByName(nothing), score, label))
+    run = running_totals(counts, ["score"], ["pos", "neg"])
+    sizes = counts.agg(F.sum("pos").alias("fraud"), F.sum("neg").alias("legit"), *[
+        F.coalesce(F.sum(F.when(F.col("score") > default, F.col(side))), F.lit(0)).alias(side)
+        for side in ("pos", "neg")]).first()
+    tp, fp = sizes["fraud"] - F.col("pos_running"), sizes["legit"] - F.col("neg_running")
+    candidates = run.select(
+        F.col("score").alias("threshold"), (tp + fp).cast("long").alias("flagged"), precision_col(tp, fp).alias("precision"),
+        ratio(tp, F.lit(sizes["fraud"])).alias("recall"))
+    lowest = (candidates.where((F.col("flagged") > 0) & (F.col("precision") >= target))
+              .agg(F.min(F.struct("threshold", "flagged", "precision", "recall")).alias("best")))
+    return lowest.select(
+        F.lit(float(target)).alias("target_precision"), "best.*",
+        precision_col(F.lit(sizes["pos"]), F.lit(sizes["neg"])).alias("default_precision"),
+        ratio(F.lit(sizes["pos"]), F.lit(sizes["fraud"])).alias("default_recall"),
+        F.lit(sizes["fraud"] + sizes["legit"]).cast("long").alias("n_test"),
+        F.lit(sizes["fraud"]).cast("long").alias("n_fraud_test"))

@@ -93,7 +93,8 @@ def write_run_record(spark: SparkSession, location: str, params: dict, metrics:
     Written last, the record also marks the saved model as complete.
     """
     record = {"location": location, "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-              "params": json.dumps(params, sort_keys=True), **metrics}
+              "params": json.dumps(params, sort_keys=True),
+              **{name: value for name, value in metrics.items() if value is not None}}
     spark.createDataFrame([record]).coalesce(1).write.json(f"{location}/run")
 
 

@@ -81,6 +81,30 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
     return out
 
 
+def earlier_totals(df: DataFrame, at: str, slot: int, sums: Sequence[str] = (), maxima: Sequence[str] = (),
+                   groups: Sequence[str] = ()) -> DataFrame:
+    """Sums and maxima over all rows of a group whose ``at`` is strictly smaller, as ``<column>_before``.
+
+    ``at`` is a whole number. Rows are windowed in slots of that width, so a
+    group that holds a large share of the rows spreads over as many tasks as it
+    has slots; what came before a slot is taken from a table of slot totals. A sum
+    over no rows is 0, a maximum null. Groups must not be null. ``df`` is read
+    twice, so it should be a written table.
+    """
+    combined = [(name, F.sum) for name in sums] + [(name, F.max) for name in maxima]
+    keyed = df.withColumn(_BUCKET, F.floor(F.col(at) / slot))
+    keys = [*groups, _BUCKET]
+    totals = keyed.groupBy(*keys).agg(*[total(name).alias(name) for name, total in combined])
+    slots_before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[total(name).over(slots_before).alias(f"_off_{name}") for name, total in combined])
+    in_slot = Window.partitionBy(*keys).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    running = keyed.select("*", *[total(name).over(in_slot).alias(f"_in_{name}") for name, total in combined])
+    parts = {name: (F.col(f"_off_{name}"), F.col(f"_in_{name}")) for name, _ in combined}
+    return running.join(offsets, keys).select(
+        *df.columns, *[sum(F.coalesce(part, F.lit(0)) for part in parts[name]).alias(f"{name}_before") for name in sums],
+        *[F.greatest(*parts[name]).alias(f"{name}_before") for name in maxima])
+
+
 def hashed_order(key: Column | Sequence[Column], seed: int) -> Column:
     """A seeded 64-bit pseudo-random sort key derived only from the key column(s)."""
     keys = [key] if isinstance(key, Column) else list(key)

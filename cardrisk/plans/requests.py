@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.records import assign_ids
-from cardrisk.functions.scoring import stand_in_probability
+from cardrisk.functions.records import assign_ids, utc_date
+from cardrisk.functions.scoring import fraud_decision, result_label, stand_in_probability
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators import monitoring
 from cardrisk.operators.scoring import with_predictions
@@ -86,3 +86,29 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p95 and p99 prediction latency and the exact observation count."""
     obs = monitoring.prediction_observations(tables.request_timings(spark, tables_dir))
     return monitoring.latency_percentiles(obs)
+
+
+def serving_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests against the timing log, per UTC day of arrival and outcome.
+
+    Counts requests without a log line, those logged as a server error, and those
+    logged with a status that does not fit their outcome (422 for rejected
+    requests, 200 for the rest), with the mean and greatest latency of those that
+    were answered.
+    """
+    validated = staged(validate_requests(tables.score_requests(spark, tables_dir), keep=("request_id", "received_at")),
+                       run_dir(spark, "validated-requests"))
+    decision = fraud_decision(stand_in_probability(F.col("amount"), F.col("hour")))
+    requests = validated.select("request_id", utc_date(F.col("received_at")).alias("day"),
+                                F.when(F.col("valid"), result_label(decision)).otherwise("rejected").alias("outcome"))
+    # Repeated log lines are copies.
+    log = (tables.request_timings(spark, tables_dir).where(F.col("route") == "/predict")
+           .select("request_id", "status_code", "latency_seconds").dropDuplicates(["request_id"]))
+    status = F.col("status_code")
+    right = F.when(F.col("outcome") == "rejected", 422).otherwise(200)
+    latency = F.when(status == 200, F.col("latency_seconds"))
+    return requests.join(log, "request_id", "left").groupBy("day", "outcome").agg(
+        F.count("*").alias("requests"), F.count_if(status.isNull()).alias("unlogged"),
+        F.count_if(status == 500).alias("server_errors"),
+        F.count_if((status != 500) & (status != right)).alias("status_conflicts"), F.count(latency).alias("timed"),
+        F.avg(latency).alias("mean_latency"), F.max(latency).alias("max_latency"))

@@ -84,8 +84,27 @@ SELECT le, (SELECT count(*) FROM obs WHERE latency_seconds <= le) AS cumulative_
        (SELECT count(*) FROM obs) AS "count", (SELECT coalesce(sum(latency_seconds), 0) FROM obs) AS "sum"
 FROM bounds"""
 
+SERVING_LOG_AUDIT = "WITH " + VALIDATED_REQUESTS + """,
+outcomes AS (
+  SELECT r.request_id, CAST(r.received_at AS DATE) AS day,
+         CASE WHEN NOT v.valid THEN 'rejected'
+              WHEN -3.0 + CASE WHEN v.amount > 500 THEN 2.5 ELSE -0.5 END + CASE WHEN v.hour <= 5 THEN 2.0 ELSE 0.0 END
+                   + CASE WHEN v.amount >= 800 THEN 0.75 ELSE 0.0 END > 0 THEN 'fraud' ELSE 'legit' END AS outcome
+  FROM score_requests r JOIN validated v USING (request_id)
+),
+log AS (SELECT DISTINCT request_id, status_code, latency_seconds FROM request_timings WHERE route = '/predict')
+SELECT day, outcome, count(*) AS requests, count(*) FILTER (WHERE status_code IS NULL) AS unlogged,
+       count(*) FILTER (WHERE status_code = 500) AS server_errors,
+       count(*) FILTER (WHERE status_code <> 500
+                        AND status_code <> CASE WHEN outcome = 'rejected' THEN 422 ELSE 200 END) AS status_conflicts,
+       count(latency_seconds) FILTER (WHERE status_code = 200) AS timed,
+       avg(latency_seconds) FILTER (WHERE status_code = 200) AS mean_latency,
+       max(latency_seconds) FILTER (WHERE status_code = 200) AS max_latency
+FROM outcomes LEFT JOIN log USING (request_id) GROUP BY 1, 2"""
+
 #: Query name -> reference SQL, for the jobs of ``requests``.
 QUERIES = {
+    "serving_log_audit": SERVING_LOG_AUDIT,
     "validate_score_requests": VALIDATE_SCORE_REQUESTS,
     "rejection_reason_counts": REJECTION_REASON_COUNTS,
     "score_request_batch": SCORE_REQUEST_BATCH,

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import features as feat
 from cardrisk.functions import records as rec
-from cardrisk.functions.scoring import money_sum
+from cardrisk.functions.scoring import cents, money_sum
 from cardrisk.operators import encoding, metrics, monitoring
+from cardrisk.operators.history import recent_activity
+from cardrisk.operators.ranking import earlier_totals
 from cardrisk.operators.scoring import scorable, score_stand_in
+from cardrisk.session import run_dir, staged
 from cardrisk.sources import tables
 
 RECORD_FIELDS = rec.TRANSACTION_FIELDS
@@ -250,3 +253,72 @@ def unseen_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = topic_records(spark, tables_dir).select("merchant", "category")
     return encoding.unseen_values(r, dictionaries)
 
+
+# ---------------------------------------------------------------- history and lateness
+
+
+def first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``transaction_id``, ``customer_id``, ``event_time`` and ``amount``, from each transaction's first delivery.
+
+    The first is the one with the earliest broker timestamp, then partition, then
+    offset. Records without an id, a customer or an event time are left out.
+    """
+    decoded = rec.decode_records(tables.topic(spark, tables_dir))
+    whole = F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("event_time").isNotNull()
+    delivery = F.struct("broker_timestamp", "partition", "offset", "customer_id", "event_time", "amount")
+    # A filter on decoded fields before the grouping would parse every message again.
+    return (decoded.withColumn("event_time", rec.event_time(F.col("timestamp")))
+            .groupBy("transaction_id").agg(F.min(F.when(whole, delivery)).alias("first")).where("first is not null")
+            .select("transaction_id", "first.customer_id", "first.event_time", "first.amount"))
+
+
+def customer_recent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its customer's number and amount of transactions in the 24 hours before it."""
+    known = staged(first_deliveries(spark, tables_dir).select(
+        "*", rec.local_micros(F.col("event_time")).alias("at"), cents(F.col("amount")).alias("cents")),
+        run_dir(spark, "first-deliveries"))
+    return recent_activity(known).select(
+        "transaction_id", "customer_id", "event_time", "amount", F.col("transactions").alias("transactions_24h"),
+        F.col("amount_sum").cast("decimal(18,2)").alias("amount_24h"), "seconds_since_previous")
+
+
+#: Watermark delays, in seconds, from none to three days.
+WATERMARK_DELAYS = (0, 60, 600, 3_600, 21_600, 86_400, 259_200)
+
+
+def watermark_loss(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = WATERMARK_DELAYS) -> DataFrame:
+    """How many transactions, and how much money, a stream would drop as too late under each watermark delay.
+
+    A record is late by the time between its event and the latest event that had
+    arrived before it.
+    """
+    timed = topic_records(spark, tables_dir).select(
+        F.unix_micros("broker_timestamp").alias("arrived"),
+        rec.local_micros(rec.event_time(F.col("timestamp"))).alias("event"), cents(F.col("amount")).alias("cents"))
+    arrivals = staged(timed.where("event is not null"), run_dir(spark, "arrivals"))
+    late = F.greatest(F.coalesce(F.col("event_before") - F.col("event"), F.lit(0)), F.lit(0))
+    lateness = earlier_totals(arrivals, "arrived", 3_600_000_000, maxima=("event",)).select(late.alias("late"), "cents")
+    # One pass counts all delays.
+    beyond = [F.col("late") > delay * 1_000_000 for delay in delays]
+    total = lateness.agg(F.count("*").alias("n"), F.max("late").alias("greatest"), *[
+        F.struct(F.lit(delay).cast("long").alias("delay_seconds"), F.count_if(too_late).alias("late_records"),
+                 F.coalesce(F.sum(F.when(too_late, F.col("cents"))), F.lit(0)).cast("decimal(18,2)").alias("late_amount"))
+        .alias(f"delay_{i}") for i, (delay, too_late) in enumerate(zip(delays, beyond))])
+    rows = total.select("n", "greatest", F.inline(F.array(*[f"delay_{i}" for i in range(len(delays))])))
+    return rows.select("delay_seconds", "late_records", F.try_divide("late_records", "n").alias("late_share"),
+                       "late_amount", (F.col("greatest") / 1_000_000).alias("max_lateness_seconds"))
+
+
+# ---------------------------------------------------------------- drift
+
+DRIFT_INPUTS = ("amount_category", "hour", "day_of_week", "merchant", "category")
+
+
+def training_serving_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the model's inputs are distributed in the training table and on the topic, and how far apart they are."""
+    def values(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("amount_category", feat.amount_category(F.col("amount"))).select(*DRIFT_INPUTS)
+
+    return metrics.distribution_drift(values(tables.training_rows(spark, tables_dir)),
+                                      values(topic_records(spark, tables_dir).where(scorable())),
+                                      DRIFT_INPUTS, names=("training", "topic"))

@@ -273,8 +273,68 @@ FROM (SELECT 'merchant' AS column_name, merchant AS value FROM records
 WHERE NOT EXISTS (SELECT 1 FROM dictionaries d WHERE d.column_name = v.column_name AND d.label = v.value)
 GROUP BY 1, 2"""
 
+CUSTOMER_RECENT_ACTIVITY = "WITH " + DECODED_RECORDS + f""",
+timed AS (SELECT *, {EVENT_TIME} AS event_time FROM records WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL),
+known AS (
+  SELECT transaction_id, customer_id, event_time, amount FROM timed WHERE event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY broker_timestamp, "partition", "offset") = 1
+)
+SELECT t.transaction_id, t.customer_id, t.event_time, t.amount,
+       count(h.transaction_id) FILTER (WHERE h.event_time >= t.event_time - INTERVAL 24 HOUR) AS transactions_24h,
+       coalesce(sum(CASE WHEN isfinite(h.amount) THEN CAST(h.amount AS DECIMAL(18, 2)) END)
+                FILTER (WHERE h.event_time >= t.event_time - INTERVAL 24 HOUR), 0) AS amount_24h,
+       (epoch_us(t.event_time) - max(epoch_us(h.event_time))) / 1e6 AS seconds_since_previous
+FROM known t LEFT JOIN known h ON h.customer_id = t.customer_id AND h.event_time < t.event_time
+GROUP BY 1, 2, 3, 4"""
+
+WATERMARK_LOSS = "WITH " + DECODED_RECORDS + f""",
+timed AS (SELECT broker_timestamp, amount, epoch_us({EVENT_TIME}) AS event FROM records),
+latest AS (
+  SELECT broker_timestamp, lag(latest) OVER (ORDER BY broker_timestamp) AS before FROM (
+    SELECT broker_timestamp, max(max(event)) OVER (ORDER BY broker_timestamp) AS latest
+    FROM timed WHERE event IS NOT NULL GROUP BY broker_timestamp)
+),
+lateness AS (
+  SELECT amount, greatest(coalesce(before - event, 0), 0) / 1e6 AS late
+  FROM timed JOIN latest USING (broker_timestamp) WHERE event IS NOT NULL
+)
+SELECT delay AS delay_seconds, count(*) FILTER (WHERE late > delay) AS late_records,
+       count(*) FILTER (WHERE late > delay) / nullif(count(late), 0) AS late_share,
+       coalesce(sum(CASE WHEN isfinite(amount) THEN CAST(amount AS DECIMAL(18, 2)) END) FILTER (WHERE late > delay), 0)
+         AS late_amount,
+       max(late) AS max_lateness_seconds
+FROM (SELECT unnest([0, 60, 600, 3600, 21600, 86400, 259200]) AS delay) LEFT JOIN lateness ON true
+GROUP BY delay"""
+
+TRAINING_SERVING_DRIFT = "WITH " + SCORED_RECORDS + f""",
+sides AS (
+  SELECT 'training' AS side, {AMOUNT_BAND} AS amount_category, hour, day_of_week, merchant, category FROM training_rows
+  UNION ALL SELECT 'topic', {AMOUNT_BAND}, hour, day_of_week, merchant, category FROM scored
+),
+entries AS (
+  SELECT side, 'amount_category' AS input, amount_category AS value FROM sides
+  UNION ALL SELECT side, 'hour', CAST(hour AS VARCHAR) FROM sides
+  UNION ALL SELECT side, 'day_of_week', CAST(day_of_week AS VARCHAR) FROM sides
+  UNION ALL SELECT side, 'merchant', merchant FROM sides
+  UNION ALL SELECT side, 'category', category FROM sides
+),
+counts AS (
+  SELECT input, value, count(*) FILTER (WHERE side = 'training') AS training_count,
+         count(*) FILTER (WHERE side = 'topic') AS topic_count
+  FROM entries GROUP BY 1, 2
+),
+shares AS (
+  SELECT *, training_count / nullif((SELECT count(*) FROM sides WHERE side = 'training'), 0) AS training_share,
+         topic_count / nullif((SELECT count(*) FROM sides WHERE side = 'topic'), 0) AS topic_share
+  FROM counts
+)
+SELECT *, sum(abs(training_share - topic_share)) OVER (PARTITION BY input) / 2 AS drift FROM shares"""
+
 #: Query name -> reference SQL, for the jobs of ``topic_reports``.
 QUERIES = {
+    "customer_recent_activity": CUSTOMER_RECENT_ACTIVITY,
+    "watermark_loss": WATERMARK_LOSS,
+    "training_serving_drift": TRAINING_SERVING_DRIFT,
     "decode_messages": DECODE_MESSAGES,
     "enrich_flags": ENRICH_FLAGS,
     "parse_event_times": PARSE_EVENT_TIMES,

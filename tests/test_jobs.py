@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from cardrisk.functions.records import decode_records
 from cardrisk.plans import requests, storage_jobs, topic_reports, training_data
 from cardrisk.sources import feature_store, tables, topic
 from cardrisk.streaming import jobs
@@ -102,7 +103,7 @@ def test_ids_stamps_and_dated_writes(spark, scratch):
 
 
 def test_append_sink_to_memory(spark, odd, scratch):
-    query = jobs.append_sink(jobs.with_features(jobs.decoded_stream(jobs.topic_source(spark, odd))),
+    query = jobs.append_sink(jobs.with_features(decode_records(jobs.topic_source(spark, odd)).dropDuplicates(["partition", "offset"])),
                              os.path.join(scratch, "cp"), fmt="memory", path="features_sink")
     jobs.finish(query)
     assert spark.table("features_sink").count() == topic_reports.decode_messages(spark, odd).count()
