@@ -94,18 +94,21 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     Every row and column of ``docs`` comes back with ``text`` rebuilt from the
     lines that stay, and with ``n_lines`` and ``n_dropped`` added (replacing
-    columns of these names). Null text has one empty line and stays null.
+    columns of these names). Null text has one empty line and stays null. Rows
+    alike in id and text lose the same lines; a null id is an id like others.
     """
-    bits = bitmaps.select(F.col("doc_id").alias("_id"), F.col("_copy").alias("_of"), F.col("keep").alias("_keep"))
-    whole = docs.withColumn("_copy", _copy())
-    joined = whole.join(bits, F.col("_copy").eqNullSafe(F.col("_of")) & whole["doc_id"].eqNullSafe(F.col("_id")),
-                        "left")
-    lines = joined.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-    kept = lines.withColumn("_kept", F.when(F.col("_keep").isNotNull(), F.expr(
-        "filter(_lines, (line, i) -> coalesce(shiftright(_keep[i div 64], i % 64) & 1, 1) = 1)")))
-    result = kept.withColumns({
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).cast("long"),
-        "text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")),
-    })
-    return result.select(*docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns])
+    # The other columns travel as one, so that none clashes with a column made here.
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"),
+                       _copy().alias("copy"))
+    bits = bitmaps.select(F.col("doc_id").alias("id"), F.col("_copy").alias("of"), "keep")
+    joined = rows.join(bits, F.col("copy").eqNullSafe(F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    lines = joined.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+    kept = lines.withColumn("kept", F.when(F.col("keep").isNotNull(), F.expr(
+        "filter(lines, (line, i) -> coalesce(shiftright(keep[i div 64], i % 64) & 1, 1) = 1)")))
+    made = {
+        "text": F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).cast("long"),
+    }
+    return kept.select(*[(made[name] if name in made else F.col("others").getField(name)).alias(name)
+                         for name in docs.columns], *[made[name].alias(name) for name in made if name not in docs.columns])

@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                         run_dir(docs.sparkSession, "mix-thresholds"))
 
     once_more = (_bucket(0) < F.col("e1")) | ((_bucket(0) == F.col("e1")) & (_bucket(1) < F.col("e2")))
-    copies = (F.col("whole") + F.when(once_more, 1).otherwise(0)).cast("int")
+    copies = (F.col("whole") + F.when(once_more & (F.col("size") > 0), 1).otherwise(0)).cast("int")
     return (sized.join(thresholds, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
                     copies.alias("copies"), *keys))

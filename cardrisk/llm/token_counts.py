@@ -8,7 +8,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf
 
@@ -25,6 +24,8 @@ def read_vocabulary(path: str, rank_shift: int = 300) -> dict[str, float]:
     Ranks become log-probabilities by the Zipf-Mandelbrot law with ``rank_shift``;
     on words of natural text the counts then mostly equal those of merging.
     """
+    import sentencepiece  # Only reading a vocabulary file needs it.
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}

@@ -191,6 +191,28 @@ def test_pipeline_stages_with_null_and_repeated_ids(spark, make_docs, tmp_path):
     assert kept == Counter({(1, "same line\nown 1"): 2} | {(i, f"own {i}"): 1 for i in range(2, 12)})
 
 
+def test_any_column_name_survives_every_stage(spark, make_docs, tmp_path):
+    spark.createDataFrame([(1, "a benchmark text of more than ten words that no document here has")],
+                          "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["_id", "_of", "_copy", "_row", "_lines", "_alike", "copy", "n_dropped", "row", "document", "others", "id", "keep"]
+    rows = [(i, "\n".join(["same line", *(f"w{i}x{j} v{i}x{j}" for j in range(30))]), "", "s") for i in range(12)]
+    docs = make_docs(rows).withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_duplicates,
+                  corpus_pipeline.remove_benchmark_leaks, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, str(tmp_path))
+        last = stage is corpus_pipeline.mix_sources
+        assert sorted(found.columns) == sorted(docs.columns)
+        assert {r["doc_id"] for r in found.collect()} == set(range(12))
+        assert all(r[name] == f"{name}{r['doc_id']}" for r in found.collect() for name in names
+                   if not (last and name == "copy"))
+
+
+def test_empty_texts_keep_to_the_copy_limit(make_docs):
+    rows = [(i, "" if i % 2 else "word " * 5, "", "small" if i < 40 else "large") for i in range(400)]
+    found = mixing.mix_sources(make_docs(rows), weights=(1, 50)).toPandas()
+    assert found.copies.max() == 2
+
+
 def test_long_passage_stays_in_one_of_different_documents(spark, make_docs):
     def text(name, n):
         return " ".join(f"{name}{i}" for i in range(n))
