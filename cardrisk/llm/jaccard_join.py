@@ -227,8 +227,9 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     # Up to this number, the texts that are not needed stay where they are instead of being shuffled.
     if needed.count() <= BROADCAST_SETS:
         needed = F.broadcast(needed)
-    texts = staged(docs.select("text", identify("text").alias("set_id")).join(needed, "set_id", "left_semi")
-                   .groupBy("set_id").agg(F.min("text").alias("text")), run_dir(docs.sparkSession, "set-texts"))
+    # Not written first: both joins below use the exchange by set that this grouping makes.
+    texts = (docs.select("text", identify("text").alias("set_id")).join(needed, "set_id", "left_semi")
+             .groupBy("set_id").agg(F.min("text").alias("text")))
     left = texts.select(F.col("set_id").alias("u"), F.col("text").alias("text_u"))
     right = texts.select(F.col("set_id").alias("v"), F.col("text").alias("text_v"))
     return pairs.join(left, "u").join(right, "v")
