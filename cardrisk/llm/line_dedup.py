@@ -83,10 +83,12 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     if keep_first:
         dropped = dropped.where(~F.col("is_first"))
     bit = F.expr("shiftleft(1L, position % 64)")
-    return (dropped.groupBy("doc_id", "_copy", F.expr("position div 64").cast("int").alias("block"))
-            .agg(F.bitwise_not(F.bit_or(bit)).alias("mask"))
-            .groupBy("doc_id", "_copy")
-            .agg(F.map_from_entries(F.collect_list(F.struct("block", "mask"))).alias("keep")))
+    bitmaps = (dropped.groupBy("doc_id", "_copy", F.expr("position div 64").cast("int").alias("block"))
+               .agg(F.bitwise_not(F.bit_or(bit)).alias("mask"))
+               .groupBy("doc_id", "_copy")
+               .agg(F.map_from_entries(F.collect_list(F.struct("block", "mask"))).alias("keep")))
+    # Written, so that Spark knows their size: where they are small, the texts they apply to stay where they are.
+    return staged(bitmaps, run_dir(docs.sparkSession, "keep-bitmaps"))
 
 
 def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
