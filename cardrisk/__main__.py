@@ -15,11 +15,12 @@ import argparse
 import inspect
 import sys
 
-from cardrisk.plans import model_service, requests, storage_jobs, topic_reports, training_data, training_jobs
+from cardrisk.plans import erasure, model_service, requests, storage_jobs, topic_reports, training_data, training_jobs
 from cardrisk.streaming import flow
 from cardrisk.streaming import jobs as stream_jobs
 
-_MODULES = (topic_reports, training_data, requests, storage_jobs, training_jobs, model_service, stream_jobs, flow)
+_MODULES = (topic_reports, training_data, requests, storage_jobs, training_jobs, model_service, erasure, stream_jobs,
+            flow)
 
 
 def available_jobs() -> dict:

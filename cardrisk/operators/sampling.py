@@ -77,6 +77,21 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str | Sequence
     return clear.unionByName(edge)
 
 
+def folds(df: DataFrame, label: str = "is_fraud", key: str = "row_id", n_folds: int = 3,
+          seed: int = DEFAULT_SEED, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``fold`` (0 to ``n_folds`` - 1); the counts of either label (0 or 1) in two folds differ by one at most.
+
+    Rows of a label are dealt in turn in the order of a seeded hash of ``key``,
+    whatever order they are stored in.
+    """
+    h = hashed_order(F.col(key), seed + 1)
+    keyed = df.select(key, label, h.alias("_h"), (F.col(label) == 0).cast("int").alias("_legit"),
+                      (F.col(label) == 1).cast("int").alias("_fraud"))
+    ranked = running_totals(keyed, ["_h", key], ["_legit", "_fraud"], bucket=hash_bucket(F.col("_h"), buckets))
+    nth = F.when(F.col(label) == 1, F.col("_fraud_running")).otherwise(F.col("_legit_running"))
+    return df.join(ranked.select(key, (nth % n_folds).cast("int").alias("fold")), key)
+
+
 def approx_split(df: DataFrame, key: str = "row_id", test_size: float = DEFAULT_TEST_SIZE,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split``: each row goes to test independently with probability ``test_size``.
