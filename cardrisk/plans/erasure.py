@@ -3,7 +3,8 @@
 The stores carry no customer, so the rows to erase are found through the
 topic's records. Only the dates that lose rows are rewritten. Their remaining
 rows are written to the shared folder first, so a run that was interrupted can be
-repeated: it erases what is left to erase and nothing else.
+repeated: it erases what is left to erase and nothing else. Only stores made by
+the running process are changed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.plans.storage_jobs import (FEATURE_COLUMNS, PREDICTION_STORE_SCHEMA, STORE_SCHEMA, dated_records,
                                          scored_predictions_store, topic_to_feature_store)
-from cardrisk.session import run_dir, staged
+from cardrisk.session import require_own, run_dir, staged
 from cardrisk.sources.feature_store import DATE_COLUMN, store_path
 from cardrisk.sources.tables import read_or_empty
 
@@ -34,8 +35,10 @@ def erase_rows(spark: SparkSession, path: str, schema: str, folder: str, theirs:
     ``theirs`` has ``keys``, once each, and ``others``: how many rows alike in the
     keys are someone else's and stay. Nulls match nulls. Folders that lose no row
     keep their files; one that loses all keeps an empty file. Returns ``folder``,
-    ``rows_before`` and ``erased`` for every folder that had rows.
+    ``rows_before`` and ``erased`` for every folder that had rows. Only a dataset
+    under a ``run_dir`` of this process is changed; any other is refused.
     """
+    require_own(path)
     stored = read_or_empty(spark, path, schema)
     wanted = theirs.select(*[F.col(key).alias(f"_{key}") for key in keys], F.col("others").alias("_others"))
     alike = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])

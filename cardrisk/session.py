@@ -75,9 +75,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+_own_folders: set[str] = set()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def require_own(path: str) -> None:
+    """Refuse a ``path`` outside the folders that ``run_dir`` gave this process, before files there are replaced."""
+    if ".." in path.split("/") or not any(path == own or path.startswith(f"{own}/") for own in _own_folders):
+        raise ValueError(f"{path} was not made by this run, so none of its files are removed")
 
 
 def models_dir(spark: SparkSession) -> str:

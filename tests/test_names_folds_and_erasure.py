@@ -1,8 +1,9 @@
-"""Merchant name matching, cross-validation folds, depth tuning and the erasure of customers."""
+"""Merchant name matching, cross-validation folds, depth tuning, and rewriting stores: erasure and compaction."""
 
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import encoding, sampling
@@ -10,7 +11,7 @@ from cardrisk.operators.matching import match_names, name_key
 from cardrisk.plans import erasure, training_jobs
 from cardrisk.plans.topic_reports import topic_records
 from cardrisk.session import run_dir
-from cardrisk.sources import tables
+from cardrisk.sources import feature_store, tables
 
 
 def test_spellings_of_one_name_share_a_key():
@@ -66,7 +67,8 @@ def test_the_best_depth_is_fitted_and_tested(spark, sf001):
     assert all(r.min_auc <= r.mean_auc for r in rows) and [r.test_auc for r in rows if not r.chosen] == [None]
 
 
-def test_erasing_leaves_equal_rows_of_others(spark, scratch):
+def test_erasing_leaves_equal_rows_of_others(spark):
+    scratch = run_dir(spark, "erasure-test")
     schema = "transaction_id string, amount double, is_fraud int, date date"
     day, other = "2026-03-02", "2026-03-03"
     rows = [("a", 1.0, 0, day)] * 3 + [("a", None, 0, day), ("b", 2.0, 1, day), ("b", 2.0, 1, other), ("c", 3.0, 0, "2026-03-04")]
@@ -107,3 +109,37 @@ def test_nothing_of_an_erased_customer_is_left_aside(spark, odd):
         assert left.count() <= count and left.join(nameless, ["partition", "offset"], "left_anti").isEmpty()
     again = erasure.erase_customers(records, customers, f"{out}/f", f"{out}/p").collect()
     assert not any(r.erased for r in again)
+
+
+def test_stores_of_other_runs_are_refused(spark, scratch):
+    theirs = spark.createDataFrame([], "date date, others int")
+    with pytest.raises(ValueError, match="not made by this run"):
+        erasure.erase_rows(spark, f"{scratch}/store", "amount double, date date", "date", theirs, ["date"])
+    with pytest.raises(ValueError, match="not made by this run"):
+        feature_store.compact_dates(spark, scratch)
+    with pytest.raises(ValueError, match="not made by this run"):
+        feature_store.compact_dates(spark, run_dir(spark, "own") + "/../other")
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_compaction_keeps_every_row(spark, streamed):
+    root = run_dir(spark, "compaction-test")
+    rows = [(f"t{i % 40}" if i % 9 else None, float(i % 5), i % 2, i % 3) for i in range(300)]
+    table = spark.createDataFrame(rows, "transaction_id string, amount double, is_fraud int, day int").select(
+        "transaction_id", "amount", "is_fraud", F.date_add(F.lit("2026-03-02").cast("date"), F.col("day")).alias("date"))
+    for batch in range(3):
+        part = table.where(F.col("amount") % 3 == batch).repartition(3)
+        part = part.withColumn("batch", F.lit(batch)) if streamed else part
+        part.write.mode("append").partitionBy("date", *["batch"] * streamed).parquet(f"{root}/features")
+
+    def stored():
+        data = feature_store.read_store(spark, root, schema=feature_store.FEATURE_STORE_SCHEMA)
+        return Counter(tuple(r) for r in data.select("transaction_id", "amount", "is_fraud", "date").collect())
+    before = stored()
+    split = feature_store.compact_dates(spark, root, most_bytes=4000).collect()
+    assert all(r.files_before == 9 and 1 <= r.files_after < 9 and r.stored_rows == 100 for r in split) and len(split) == 3
+    assert stored() == before
+    for files_before in ({r.files_after for r in split}, {1}):
+        found = feature_store.compact_dates(spark, root).collect()
+        assert {r.files_before for r in found} == files_before and {r.files_after for r in found} == {1}
+        assert stored() == before
