@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,9 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+#: Setting by which Spark removes the shuffle files of a query when it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8,
                   app_name: str = "cardrisk", driver_memory: str = "8g",
@@ -91,6 +96,24 @@ def require_own(path: str) -> None:
         raise ValueError(f"{path} was not made by this run, so none of its files are removed")
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``run_dir`` gives out inside the block when it ends, and no others.
+
+    For steps whose tables nobody reads once the last one is written. Make the
+    folder of what stays before the block begins.
+    """
+    before = set(_own_folders)
+    try:
+        yield
+    finally:
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in _own_folders - before:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(hadoop).delete(path, True)
+            _own_folders.discard(folder)
+
+
 def models_dir(spark: SparkSession) -> str:
     """Where training jobs save fitted models for scoring jobs to load."""
     return spark.conf.get("cardrisk.models.dir", None) or f"{shared_dir(spark)}/models"
@@ -101,7 +124,14 @@ def staged(df: DataFrame, path: str) -> DataFrame:
 
     Cuts the lineage: later readers start from the written table instead of
     recomputing (or, through predicate pushdown, re-deriving) its columns.
-    An existing ``path`` is an error, never replaced.
+    An existing ``path`` is an error, never replaced. The shuffle files of the
+    write go with it, as nothing reads them again.
     """
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.parquet(path)
