@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 from cardrisk.llm import words as w
 from cardrisk.llm.components import connected_components
-from cardrisk.session import run_dir, staged
+from cardrisk.session import passing_tables, run_dir, staged
 
 #: Ratio of the largest to the smallest set size served by one family of inverted lists.
 CLASS_RATIO = 1.35
@@ -426,7 +426,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     with w.small_batches(spark):
         members = staged(shingle_set_ids(docs, width), run_dir(spark, "shingle-sets"))
-        groups = _similar_sets(docs, members, width, percent)
+        folder = run_dir(spark, "similar-sets")
+        with passing_tables(spark):
+            groups = staged(_similar_sets(docs, members, width, percent), folder)
     linked = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     names = linked.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))
