@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 256 << 10
 
 #: Bytes of rows handed to a Python worker at a time where rows hold several texts.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 BYTES = np.arange(256)
 #: Bytes that are not ASCII white space.
@@ -70,19 +70,27 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[i
         start = stop
 
 
-@contextmanager
-def small_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
-    """Queries run inside hand rows to Python in batches of ``batch_bytes``, then the session's setting returns.
+#: Spark's own limit lets a batch of texts take several times 64 MB in the executor and again in its worker.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
+    """Hand rows to Python in batches of ``batch_bytes`` at most from here on.
 
-    Spark's own limit lets a batch of texts take several times 64 MB in the executor and again in its worker.
+    For results that are evaluated after the function that describes them has returned.
     """
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(batch_bytes))
+    spark.conf.set(BATCH_LIMIT, str(batch_bytes))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Queries run inside hand rows to Python in batches of ``batch_bytes``, then the session's setting returns."""
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, str(batch_bytes))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(BATCH_LIMIT, before)
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = True) -> Words:
