@@ -31,6 +31,8 @@ LIST_COST = 3
 COMMON_SHARE = 1e-4
 #: Set ids, of 8 bytes each, that are broadcast at most.
 BROADCAST_SETS = 2_000_000
+#: Members of a group, about, that decide what its common text is.
+VOTERS = 16
 #: How often a set with many empty parts is dealt into parts anew.
 DEALINGS = 6
 
@@ -322,9 +324,12 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
             [*(pa.array(x, pa.int64()) for x in (scores, lengths, halves)), pa.array(firsts, pa.list_(pa.int64()))],
             names=["a", "apart", "half", "first"])
 
-    # What most members lack or have unlike the centre is the centre's own peculiarity.
-    own = (texts.select("v", "members", F.explode(difference("text_u", "text_v")).alias("shingle"))
-           .groupBy("v", "members", "shingle").count().where("count * 2 > members")
+    # What most members lack or have unlike the centre is the centre's own peculiarity. About ``VOTERS`` members of
+    # each group settle it: any common text gives the same links, a typical one with the fewest comparisons.
+    voters = texts.where(F.pmod(F.xxhash64("u", "v"), F.ceil(F.col("members") / VOTERS)) == 0)
+    n_voters = voters.groupBy("v").agg(F.count("*").alias("voters"))
+    own = (voters.select("v", F.explode(difference("text_u", "text_v")).alias("shingle"))
+           .groupBy("v", "shingle").count().join(n_voters, "v").where("count * 2 > voters")
            .groupBy("v").agg(F.collect_list("shingle").alias("own")))
     described = staged(texts.join(own, "v", "left").select("u", "v", "component", from_common(
         "text_u", "text_v", "own").alias("d")).select("u", "v", "component", "d.*"), run_dir(spark, "differences"))
