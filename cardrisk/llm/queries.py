@@ -63,7 +63,7 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_with_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document with a bigram model of the documents outside fold 1 of 5."""
+    """Score every document with a model of three words at a time, learnt from the documents outside fold 1 of 5."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = katz.fit_katz(docs.where(_fold(5) != 1))
     return katz.score_texts(docs, model).select(
