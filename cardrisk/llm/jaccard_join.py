@@ -33,6 +33,8 @@ COMMON_SHARE = 1e-4
 BROADCAST_SETS = 2_000_000
 #: Members of a group, about, that decide what its common text is.
 VOTERS = 16
+#: Members of a list, at most, that are compared pair by pair. For more, telling their differences apart shuffles less.
+SHORT_LIST = 32
 #: How often a set with many empty parts is dealt into parts anew.
 DEALINGS = 6
 
@@ -273,6 +275,28 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return _with_texts(pairs, docs, width).where(similar("text_u", "text_v")).select("u", "v")
 
 
+def _open_lists(entries: DataFrame, central: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists with something left to compare once every member was compared with the list's centre.
+
+    These have members in several components, and more than two members. Returns
+    their ``entries`` with ``component``, ``members`` (of the list) and ``centre``.
+    """
+    placed = (entries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+              .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
+    unsettled = (placed.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"),
+                                           F.max("component").alias("b"))
+                 .where("members > 2 and a != b").select("key", "members"))
+    return placed.join(unsettled, "key").join(central.withColumnRenamed("v", "centre"), "key")
+
+
+def _short_list_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs of members of a short list that are in different components and were not compared yet."""
+    members = lists.where((F.col("members") <= SHORT_LIST) & (F.col("set_id") != F.col("centre")))
+    others = members.select("key", F.col("set_id").alias("v"), F.col("component").alias("other"))
+    return (members.select("key", F.col("set_id").alias("u"), "component").join(others, "key")
+            .where("u > v and component != other").select("u", "v").distinct())
+
+
 def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
                percent: int) -> tuple[DataFrame, DataFrame]:
     """What is left to compare after every member ``u`` of a group was compared with its centre ``v``.
@@ -398,15 +422,21 @@ def _similar_sets(docs: DataFrame, members: DataFrame, width: int, percent: int)
         entries.select("key", F.col("hub").alias("set_id"))).distinct(), run_dir(spark, "list-entries"))
     pairs = lists.where(F.col("kind") != PART).select(F.col("set_id").alias("u"), F.col("hub").alias("v"))
     # Of near copies, the one that shares most lists is nearest to all others.
-    central = (entries.join(entries.groupBy("set_id").count(), "set_id").groupBy("key")
-               .agg(F.max(F.struct("count", "set_id"))["set_id"].alias("v")))
+    central = staged(entries.join(entries.groupBy("set_id").count(), "set_id").groupBy("key")
+                     .agg(F.max(F.struct("count", "set_id"))["set_id"].alias("v")), run_dir(spark, "centres"))
     stars = staged(entries.join(central, "key").select(F.col("set_id").alias("u"), "v").where("u != v").distinct(),
                    run_dir(spark, "stars"))
     first = staged(_plausible(stars.unionByName(pairs).distinct(), members, percent), run_dir(spark, "pairs"))
     links = staged(_verified(first, docs, width, percent), run_dir(spark, "links"))
     groups = staged(connected_components(links), run_dir(spark, "groups"))
-    pairs, left = _remaining(stars, groups, docs, width, percent)
-    last = staged(_plausible(pairs.unionByName(_list_pairs(left)).distinct(), members, percent), run_dir(spark, "pairs"))
+    lists = staged(_open_lists(entries, central, groups), run_dir(spark, "open-lists"))
+    stars = staged(lists.where((F.col("members") > SHORT_LIST) & (F.col("set_id") != F.col("centre")))
+                   .select(F.col("set_id").alias("u"), F.col("centre").alias("v")).distinct(), run_dir(spark, "stars"))
+    pairs = _short_list_pairs(lists)
+    if not stars.isEmpty():
+        nearest, left = _remaining(stars, groups, docs, width, percent)
+        pairs = pairs.unionByName(nearest).unionByName(_list_pairs(left)).distinct()
+    last = staged(_plausible(pairs, members, percent), run_dir(spark, "pairs"))
     if not last.isEmpty():
         links = links.unionByName(_verified(last, docs, width, percent))
         groups = staged(connected_components(links), run_dir(spark, "groups"))
@@ -421,7 +451,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Equal sets are one node. In every list the members are first compared with
     the most central of them. Where that leaves several components, the members
-    that could still be similar are compared. This misses no link between
+    that could still be similar are compared: all pairs of a short list, and in a
+    long one those whose differences from the common text overlap. This misses no link between
     components, and leaves out most pairs of a large group of near copies.
 
     Null and empty texts have no shingles and link with nothing. Rows that share

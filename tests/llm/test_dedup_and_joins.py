@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.llm import jaccard_join
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.decontamination import build_index, contamination, find_phrases
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.jaccard_join import (candidate_keys, light_below, most_different, parity_sketch, similar_documents,
-                                        sketch_distance)
+from cardrisk.llm.jaccard_join import (_open_lists, _short_list_pairs, candidate_keys, light_below, most_different,
+                                        parity_sketch, similar_documents, sketch_distance)
 from cardrisk.llm.line_dedup import drop_lines, keep_bitmaps
 
 
@@ -204,3 +205,29 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     for job in jobs:
         assert Counter(r["doc_id"] for r in job(odd_docs).collect()) == ids
         assert job(no_docs).count() == 0
+
+
+def test_settled_lists_are_not_compared_again(spark):
+    """Two members, or one component, leave nothing to compare after the centre was; others leave their cross pairs."""
+    entries = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (2, 21), (2, 22), (3, 30), (3, 31), (3, 32), (3, 33)],
+                                    "key long, set_id long")
+    central = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "key long, v long")
+    groups = spark.createDataFrame([(20, 20), (21, 20), (22, 20), (31, 31), (32, 31)], "node long, component long")
+    lists = _open_lists(entries, central, groups)
+    assert {row.key for row in lists.collect()} == {3}
+    assert {tuple(row) for row in _short_list_pairs(lists).collect()} == {(33, 31), (33, 32)}
+
+
+def test_long_and_short_lists_give_the_same_groups(make_docs, monkeypatch):
+    """Made-up near copies of a few texts, compared pair by pair or by their differences."""
+    rows = []
+    for i in range(60):
+        words = [f"t{i % 4}w{j}" for j in range(80)]
+        for change in range(i // 4 % 7):
+            words[(7 * i + 11 * change) % 80] = f"new{i}x{change}"
+        rows.append((i, " ".join(words), "en", "a"))
+    docs, found = make_docs(rows), []
+    for longest in (32, 0):
+        monkeypatch.setattr(jaccard_join, "SHORT_LIST", longest)
+        found.append(sorted(tuple(row) for row in similar_documents(docs, width=2, percent=80).collect()))
+    assert found[0] == found[1] and len({row[2] for row in found[0]}) >= 4
