@@ -26,7 +26,9 @@ GAP = 64
 #: Text of benchmark items sent to the executors at once; more items are searched block by block.
 BLOCK_BYTES = 16 << 20
 #: Text held by one segment.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
+#: Segments written, and later read, at a time. Parquet would hold a hundred or more in memory before it writes any.
+SEGMENTS_AT_A_TIME = 8
 
 SEGMENT_SCHEMA = ("doc_ids array<bigint>, n_words array<bigint>, terms array<binary>, "
                   "counts binary, positions binary")
@@ -62,8 +64,11 @@ def build_index(docs: DataFrame) -> DataFrame:
                      pa.array([row["counts"]]), pa.array([row["positions"]])],
                     names=["doc_ids", "n_words", "terms", "counts", "positions"])
 
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(segments, SEGMENT_SCHEMA)
-    return staged(rows.withColumn("segment", F.monotonically_increasing_id()), run_dir(docs.sparkSession, "postings"))
+    with w.small_batches(spark):
+        return staged(rows.withColumn("segment", F.monotonically_increasing_id()), run_dir(spark, "postings"),
+                      {"parquet.block.row.count.limit": str(SEGMENTS_AT_A_TIME)})
 
 
 class Phrases(NamedTuple):
@@ -210,7 +215,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     covered = F.expr("""aggregate(spans, named_struct('n', 0L, 'upto', 0L),
         (done, span) -> named_struct('n', done.n + greatest(0L, span.end - greatest(span.begin, done.upto)),
                                      'upto', greatest(done.upto, span.end)), done -> done.n)""")
-    hits = find_phrases(index, items, window, slop).select("segment", "document", "item_ids", covered.alias("n_hit"))
+    # Written here, as segments are large rows and must reach Python in small batches.
+    with w.small_batches(docs.sparkSession):
+        hits = staged(find_phrases(index, items, window, slop).select("segment", "document", "item_ids", covered.alias("n_hit")),
+                      run_dir(docs.sparkSession, "hits"))
     return documents.join(hits, ["segment", "document"], "left").select(
         F.col("of.doc_ids").alias("doc_id"), F.col("of.n_words").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

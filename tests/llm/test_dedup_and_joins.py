@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +209,15 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
         assert job(no_docs).count() == 0
 
 
+def test_index_keeps_few_segments_in_memory(spark, make_docs):
+    """Segments are large rows: Parquet must not gather all of a task's before it writes any."""
+    text = " ".join(f"word{i}" for i in range(100_000))
+    index = build_index(make_docs([(i, text, "en", "a") for i in range(20)]).coalesce(1))
+    files = [pq.ParquetFile(unquote(urlparse(name).path)) for name in index.inputFiles()]
+    groups = [file.metadata.row_group(i).num_rows for file in files for i in range(file.metadata.num_row_groups)]
+    assert sum(groups) >= 20 and max(groups) <= 8
+
+
 def test_settled_lists_are_not_compared_again(spark):
     """Two members, or one component, leave nothing to compare after the centre was; others leave their cross pairs."""
     entries = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (2, 21), (2, 22), (3, 30), (3, 31), (3, 32), (3, 33)],
