@@ -100,6 +100,8 @@ def erase_customers(records: DataFrame, customers: Sequence[str], features: str,
 def erase_customer_data(spark: SparkSession, tables_dir: str, customers: Sequence[str] = ("CUST_4242",)) -> DataFrame:
     """Fill both stores from the topic, erase ``customers`` from them, and report the rows of every date."""
     out = run_dir(spark, "erasure")
-    topic_to_feature_store(spark, tables_dir, f"{out}/features")
-    scored_predictions_store(spark, tables_dir, f"{out}/predictions")
-    return erase_customers(dated_records(spark, tables_dir), customers, f"{out}/features", f"{out}/predictions")
+    # Decoding takes most of the time, so it is done once for all three.
+    records = staged(dated_records(spark, tables_dir), f"{out}/records")
+    topic_to_feature_store(spark, tables_dir, f"{out}/features", records)
+    scored_predictions_store(spark, tables_dir, f"{out}/predictions", records)
+    return erase_customers(records, customers, f"{out}/features", f"{out}/predictions")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.functions import records
 from cardrisk.operators import encoding, sampling
 from cardrisk.operators.matching import match_names, name_key
 from cardrisk.plans import erasure, training_jobs
@@ -111,6 +112,14 @@ def test_nothing_of_an_erased_customer_is_left_aside(spark, odd):
     assert not any(r.erased for r in again)
 
 
+def test_erasing_decodes_the_topic_once(spark, odd, monkeypatch):
+    decoded, decode = [], records.decode_records
+    monkeypatch.setattr(records, "decode_records", lambda *args: decoded.append(args) or decode(*args))
+    report = erasure.erase_customer_data(spark, odd).collect()
+    assert len(decoded) == 1
+    assert all(row.rows_before == row.erased + row.rows_after for row in report) and any(row.erased for row in report)
+
+
 def test_stores_of_other_runs_are_refused(spark, scratch):
     theirs = spark.createDataFrame([], "date date, others int")
     with pytest.raises(ValueError, match="not made by this run"):
