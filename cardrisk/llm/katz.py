@@ -21,7 +21,7 @@ ANY = -3
 DISCOUNTED = 5
 
 
-def _chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, preceding word and word of every token of the texts, each text closed by END."""
     found = w.split_words(texts)
     hashes = w.word_hashes(found).view(np.int64)
@@ -63,7 +63,7 @@ def count_bigrams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in w.slices(batch.column("text")):
-                (before, word), n = _distinct(*_chains(texts)[1:])
+                (before, word), n = _distinct(*word_chains(texts)[1:])
                 yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(n)],
                                                  names=["before", "word", "n"])
 
@@ -76,7 +76,7 @@ def _count_longer(docs: DataFrame, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in w.slices(batch.column("text")):
-                owner, before, word = _chains(texts)
+                owner, before, word = word_chains(texts)
                 context, shorter, whole = _contexts(owner, before, length)
                 columns, n = _distinct(context[whole], shorter[whole], word[whole])
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n)],
@@ -198,7 +198,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start, texts in w.slices(batch.column("text")):
-                    owner, before, word = _chains(texts)
+                    owner, before, word = word_chains(texts)
                     columns, n = _distinct(owner, before, word) if with_pairs else _distinct(owner, word)
                     rows = [batch.column(name).slice(start, len(texts)).take(pa.array(columns[0]))
                             for name in ("doc_id", "copy")]
@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start, texts in w.slices(batch.column("text")):
-                    owner, before, word = _chains(texts)
+                    owner, before, word = word_chains(texts)
                     context, _, whole = _contexts(owner, before, length)
                     owner, context, word = owner[whole], context[whole], word[whole]
                     columns, n = _distinct(np.tile(owner, 2), np.tile(context, 2),

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import (decontamination, exact_dedup, hard_negatives, jaccard_join, katz, language_id,
-                          lexical_search, line_dedup, mixing, quality, token_counts, toxicity, url_filter)
+from cardrisk.llm import (decontamination, exact_dedup, hard_negatives, jaccard_join, katz_collection,
+                          language_id, lexical_search, line_dedup, mixing, quality, token_counts, toxicity, url_filter)
 from cardrisk.llm.url_filter import Rule
 from cardrisk.sources.tables import read_table
 
@@ -65,10 +65,8 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_with_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of three words at a time, learnt from the documents outside fold 1 of 5."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = katz.fit_katz(docs.where(_fold(5) != 1))
-    return katz.score_texts(docs, model).select(
-        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return katz_collection.score_collection(docs, _fold(5) != 1).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def predict_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardrisk.llm import katz, language_id, mixing, quality, token_counts, toxicity
+from cardrisk.llm import katz, katz_collection, language_id, mixing, quality, token_counts, toxicity
 
 
 def test_mix_reaches_its_targets(make_docs):
@@ -140,6 +141,31 @@ def test_katz_against_plain_recursion(make_docs, order):
         assert math.isclose(row["score"], expected, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_collection_scores_equal_those_of_a_stored_model(make_docs, monkeypatch, order):
+    monkeypatch.setattr(katz_collection, "CHUNK_BYTES", 300)
+    rng = random.Random(5)
+    docs = make_docs([(i, " ".join(rng.choices("abcdefgh", [30, 9, 5, 3, 3, 1, 1, 1], k=rng.randint(0, 40))), "", "")
+                      for i in range(90)] + [(90, None, "", ""), (91, "a new b", "", "")])
+    training = F.col("doc_id") % 5 != 1
+    model = katz.fit_katz(docs.where(training), order)
+    expected = {r["doc_id"]: r for r in katz.score_texts(docs, model).collect()}
+    found = katz_collection.score_collection(docs, training, order).collect()
+    assert len(found) == len(expected) == 92
+    for row in found:
+        same = expected[row["doc_id"]]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (same["n_tokens"], same["n_known"], model.n_tokens)
+        assert math.isclose(row["base_score"], same["base_score"], rel_tol=1e-9)
+        assert math.isclose(row["score"], same["score"], rel_tol=1e-9)
+
+
+def test_frequent_ngrams_are_asked_for_once_a_chunk():
+    rows = pa.table({"text": ["a b " * 500] * 20, "training": [True] * 20})
+    chunk = katz_collection.Chunk(rows, 3)
+    assert [len(grams.keys) for grams in chunk.grams] == [3, 4, 4]
+    assert sum(chunk.training_counts(1)) == 20 * 1001
+
+
 def test_token_counts_against_every_division():
     vocabulary = {"a": -1.0, "b": -2.5, "ab": -2.0, "ba": -1.7, "aba": -3.3, "bb": -3.9}
     counter = token_counts.TokenCounter(vocabulary)
@@ -159,6 +185,7 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     jobs = [lambda d: mixing.mix_sources(d), lambda d: token_counts.count_tokens(d, vocabulary),
             lambda d: katz.score_texts(d, katz.fit_katz(d)),
+            lambda d: katz_collection.score_collection(d, F.col("doc_id") > 0),
             lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d, labels)),
             lambda d: d.select("doc_id", quality.quality_score(F.col("text"), quality.fit_quality(d, labels))),
             lambda d: d.select("doc_id", language_id.identify_language(F.col("text"), language_id.fit_languages(d)))]
