@@ -15,6 +15,8 @@ from cardrisk.llm import words as w
 
 #: How a vocabulary marks the start of a word.
 WORD_START = "▁"
+#: Words whose counts are kept for later texts, about. They take some 30 MB.
+KEPT_WORDS = 200_000
 
 
 def read_vocabulary(path: str, rank_shift: int = 300) -> dict[str, float]:
@@ -42,6 +44,7 @@ class TokenCounter:
         self.longest = max(map(len, vocabulary), default=1)
         #: A character in no piece becomes its UTF-8 bytes, at a score below every piece's.
         self.unknown_score = min(vocabulary.values(), default=0.0) - 10 if unknown_score is None else unknown_score
+        self.kept: dict[bytes, int] = {}
 
     def count(self, pre_tokens: Sequence[str]) -> list[int]:
         """Tokens of each pre-token, which must be distinct and sorted.
@@ -70,6 +73,15 @@ class TokenCounter:
             before = word
         return answers
 
+    def count_words(self, words: Sequence[bytes]) -> list[int]:
+        """Tokens of each of the distinct UTF-8 ``words``. Most were in earlier texts, whose counts are kept."""
+        if len(self.kept) > KEPT_WORDS:
+            self.kept.clear()
+        # UTF-8 sorts like the characters it stands for.
+        new = sorted(word for word in words if word not in self.kept)
+        self.kept.update(zip(new, self.count([WORD_START + word.decode() for word in new])))
+        return [self.kept[word] for word in words]
+
 
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` for every row of ``docs``.
@@ -86,10 +98,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         for _, part in w.slices(texts):
             found = w.split_words(part, lower=False)
             coded = w.word_array(found).dictionary_encode()
-            distinct = [WORD_START + word.decode() for word in coded.dictionary.to_pylist()]
-            order = sorted(range(len(distinct)), key=distinct.__getitem__)
-            counts = np.zeros(len(distinct), np.int64)
-            counts[order] = counter.value.count([distinct[i] for i in order])
+            counts = np.array(counter.value.count_words(coded.dictionary.to_pylist()), np.int64)
             running = np.concatenate([[0], np.cumsum(counts[coded.indices.to_numpy(zero_copy_only=False)])])
             n_words.append(np.diff(found.first))
             n_tokens.append(np.diff(running[found.first]))

@@ -166,6 +166,16 @@ def test_frequent_ngrams_are_asked_for_once_a_chunk():
     assert sum(chunk.training_counts(1)) == 20 * 1001
 
 
+def test_words_of_earlier_texts_are_not_divided_again(monkeypatch):
+    counter = token_counts.TokenCounter({"▁a": -1.0, "b": -1.0, "▁": -2.0})
+    divided = []
+    count = counter.count
+    monkeypatch.setattr(counter, "count", lambda words: divided.extend(words) or count(words))
+    assert counter.count_words([b"ab", b"a"]) == [2, 1]
+    assert counter.count_words(["é".encode(), b"ab"]) == [3, 2]
+    assert divided == ["▁a", "▁ab", "▁é"]
+
+
 def test_token_counts_against_every_division():
     vocabulary = {"a": -1.0, "b": -2.5, "ab": -2.0, "ba": -1.7, "aba": -3.3, "bb": -3.9}
     counter = token_counts.TokenCounter(vocabulary)
