@@ -289,6 +289,23 @@ def _open_lists(entries: DataFrame, central: DataFrame, groups: DataFrame) -> Da
     return placed.join(unsettled, "key").join(central.withColumnRenamed("v", "centre"), "key")
 
 
+def _gathered(lists: DataFrame) -> DataFrame:
+    """For every member ``u`` of long lists the groups ``v`` in which it meets all others of its lists.
+
+    Near copies share a list for each change that many of them have, and each of
+    these lists has a centre of its own. But nearly all of their members are in the
+    list of the whole group's centre, too. So a list goes to the centre whose group
+    is the largest one of most of its members. That way a member is described about
+    once, however many lists it is in.
+    """
+    placed = lists.select("set_id", "centre").distinct()
+    largest = (placed.join(placed.groupBy("centre").count(), "centre").groupBy("set_id")
+               .agg(F.max(F.struct("count", "centre"))["centre"].alias("largest")))
+    groups = (lists.select("key", "set_id").join(largest, "set_id").groupBy("key", "largest").count()
+              .groupBy("key").agg(F.max(F.struct("count", "largest"))["largest"].alias("v")))
+    return lists.select("key", F.col("set_id").alias("u")).join(groups, "key").select("u", "v").distinct()
+
+
 def _short_list_pairs(lists: DataFrame) -> DataFrame:
     """Pairs of members of a short list that are in different components and were not compared yet."""
     members = lists.where((F.col("members") <= SHORT_LIST) & (F.col("set_id") != F.col("centre")))
@@ -357,8 +374,8 @@ def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
            .groupBy("v").agg(F.collect_list("shingle").alias("own")))
     described = staged(texts.join(own, "v", "left").select("u", "v", "component", from_common(
         "text_u", "text_v", "own").alias("d")).select("u", "v", "component", "d.*"), run_dir(spark, "differences"))
-    nearest = described.groupBy("v").agg(F.min_by("u", F.struct("a", "u")).alias("w"))
-    with_nearest = described.join(nearest, "v").where("u != w").select("u", F.col("w").alias("v"))
+    nearest = described.groupBy("v").agg(F.min(F.struct("a", "u", "component")).alias("w"))
+    with_nearest = described.join(nearest, "v").where("component != w.component").select("u", F.col("w.u").alias("v"))
     shared = described.select(F.col("u").alias("set_id"), "component", "v", "apart", "half",
                               F.posexplode("first").alias("at", "shingle"))
     return with_nearest, _split_lists(shared.select(F.xxhash64("v", "shingle").alias("key"), "set_id", "component",
@@ -430,8 +447,7 @@ def _similar_sets(docs: DataFrame, members: DataFrame, width: int, percent: int)
     links = staged(_verified(first, docs, width, percent), run_dir(spark, "links"))
     groups = staged(connected_components(links), run_dir(spark, "groups"))
     lists = staged(_open_lists(entries, central, groups), run_dir(spark, "open-lists"))
-    stars = staged(lists.where((F.col("members") > SHORT_LIST) & (F.col("set_id") != F.col("centre")))
-                   .select(F.col("set_id").alias("u"), F.col("centre").alias("v")).distinct(), run_dir(spark, "stars"))
+    stars = staged(_gathered(lists.where(F.col("members") > SHORT_LIST)), run_dir(spark, "stars"))
     pairs = _short_list_pairs(lists)
     if not stars.isEmpty():
         nearest, left = _remaining(stars, groups, docs, width, percent)

@@ -16,8 +16,8 @@ from cardrisk.llm import jaccard_join
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.decontamination import build_index, contamination, find_phrases
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.jaccard_join import (_open_lists, _short_list_pairs, candidate_keys, light_below, most_different,
-                                        parity_sketch, similar_documents, sketch_distance)
+from cardrisk.llm.jaccard_join import (_gathered, _open_lists, _short_list_pairs, candidate_keys, light_below,
+                                        most_different, parity_sketch, similar_documents, sketch_distance)
 from cardrisk.llm.line_dedup import drop_lines, keep_bitmaps
 
 
@@ -229,6 +229,14 @@ def test_settled_lists_are_not_compared_again(spark):
     assert {tuple(row) for row in _short_list_pairs(lists).collect()} == {(33, 31), (33, 32)}
 
 
+def test_members_of_many_lists_are_described_once(spark):
+    """Changes that several near copies share make further lists, but no further groups."""
+    lists = {0: range(1, 41), **{change: [*range(change, 41, 4), 100 + change] for change in range(1, 5)}}
+    rows = [(key, member, max(members)) for key, members in lists.items() for member in members]
+    found = _gathered(spark.createDataFrame(rows, "key long, set_id long, centre long")).collect()
+    assert sorted(tuple(row) for row in found) == [(member, 40) for member in [*range(1, 41), *range(101, 105)]]
+
+
 def test_long_and_short_lists_give_the_same_groups(make_docs, monkeypatch):
     """Made-up near copies of a few texts, compared pair by pair or by their differences."""
     rows = []
