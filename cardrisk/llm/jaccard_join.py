@@ -316,7 +316,7 @@ def _short_list_pairs(lists: DataFrame) -> DataFrame:
 
 def _remaining(stars: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
                percent: int) -> tuple[DataFrame, DataFrame]:
-    """What is left to compare after every member ``u`` of a group was compared with its centre ``v``.
+    """What is left to compare among the members ``u`` of each group, which is named by its centre ``v``.
 
     Comparing all members of a group with each other would take the square of
     its size. Instead each member is described by its difference r from what most
