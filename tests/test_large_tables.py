@@ -12,6 +12,7 @@ from cardrisk.functions import records
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators.encoding import fit_dictionaries
 from cardrisk.plans import requests, storage_jobs, topic_reports
+from cardrisk.plans.training_jobs import prepare
 from cardrisk.sources import tables, topic
 from cardrisk.streaming import jobs
 
@@ -101,3 +102,18 @@ def test_command_line_follows_the_configured_master(data_dir):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     done = subprocess.run([sys.executable, "-c", code], env=env, cwd=root, capture_output=True, text=True)
     assert "MASTER local[2]" in done.stdout, done.stderr[-2000:]
+
+
+def test_rows_are_derived_once_for_the_split(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(row_id):
+        derived.add(1)
+        return row_id % 2
+
+    rows = spark.range(1_000).select(F.col("id").alias("row_id"), label("id").alias("is_fraud"))
+    split = prepare(rows, "row_id").groupBy("label", "split").count().collect()
+    assert {(r["label"], r["split"]): r["count"] for r in split} == {
+        (0, "train"): 400, (0, "test"): 100, (1, "train"): 400, (1, "test"): 100}
+    assert derived.value == 1_000
