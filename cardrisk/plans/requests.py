@@ -15,13 +15,13 @@ from cardrisk.functions.scoring import fraud_decision, result_label, stand_in_pr
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators import monitoring
 from cardrisk.operators.scoring import with_predictions
-from cardrisk.session import run_dir, staged
+from cardrisk.session import run_dir, spread, staged
 from cardrisk.sources import tables
 
 
 def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request with its validation outcome, failing fields and coerced values."""
-    return validate_requests(tables.score_requests(spark, tables_dir))
+    return validate_requests(spread(tables.score_requests(spark, tables_dir)))
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def score_requests_to(spark: SparkSession, requests: DataFrame, out: str) -> Dat
 def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and score every request; rejected requests go to a side table."""
     out = run_dir(spark, "score-request-batch")
-    return score_requests_to(spark, tables.score_requests(spark, tables_dir), out)
+    return score_requests_to(spark, spread(tables.score_requests(spark, tables_dir)), out)
 
 
 def assign_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def serving_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, 200 for the rest), with the mean and greatest latency of those that
     were answered.
     """
-    validated = staged(validate_requests(tables.score_requests(spark, tables_dir), keep=("request_id", "received_at")),
+    validated = staged(validate_requests(spread(tables.score_requests(spark, tables_dir)), keep=("request_id", "received_at")),
                        run_dir(spark, "validated-requests"))
     decision = fraud_decision(stand_in_probability(F.col("amount"), F.col("hour")))
     requests = validated.select("request_id", utc_date(F.col("received_at")).alias("day"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cardrisk import session
 from cardrisk.functions import records
 from cardrisk.functions.validation import validate_requests
 from cardrisk.operators.encoding import fit_dictionaries
@@ -104,6 +105,16 @@ def test_command_line_follows_the_configured_master(data_dir):
     assert "MASTER local[2]" in done.stdout, done.stderr[-2000:]
 
 
+def test_a_large_table_in_one_file_is_dealt_to_all_cores(spark, scratch, monkeypatch):
+    spark.range(10_000).coalesce(1).write.parquet(f"{scratch}/rows")
+    table = spark.read.parquet(f"{scratch}/rows")
+    assert session.spread(table).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(session, "SPREAD_FROM", 10_000)
+    sizes = [len(part) for part in session.spread(table).rdd.glom().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= len(sizes)
+    assert session.spread(table).agg(F.count("*"), F.countDistinct("id")).first() == (10_000, 10_000)
+
+
 def test_rows_are_derived_once_for_the_split(spark):
     derived = spark.sparkContext.accumulator(0)
 
